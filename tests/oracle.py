@@ -1,0 +1,71 @@
+"""Compare a Spark job with a DuckDB statement of its result over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duck(base: str) -> duckdb.DuckDBPyConnection:
+    """DuckDB connection with every table of ``base`` registered as a view."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(base, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        return float(f"{v:.9g}")
+    if isinstance(v, decimal.Decimal):
+        return float(f"{float(v):.9g}")
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None).isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if hasattr(v, "tolist"):
+        return _norm(v.tolist())
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return float(v)
+    return v
+
+
+def rows_of_spark(df, columns):
+    return [tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect()]
+
+
+def rows_of_duck(con, sql, columns):
+    res = con.execute(sql)
+    names = [d[0] for d in res.description]
+    idx = [names.index(c) for c in columns]
+    return [tuple(_norm(row[i]) for i in idx) for row in res.fetchall()]
+
+
+def assert_same(df, sql: str, base: str, columns=None) -> int:
+    """Assert the Spark DataFrame and the SQL return the same multiset of rows."""
+    cols = columns or df.columns
+    a = Counter(rows_of_spark(df, cols))
+    b = Counter(rows_of_duck(duck(base), sql, cols))
+    only_spark = a - b
+    only_sql = b - a
+    assert not only_spark and not only_sql, (
+        f"{sum(only_spark.values())} rows only in Spark, e.g. {list(only_spark)[:3]}; "
+        f"{sum(only_sql.values())} rows only in SQL, e.g. {list(only_sql)[:3]}"
+    )
+    return sum(a.values())
