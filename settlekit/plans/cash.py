@@ -543,3 +543,33 @@ def broker_cash_balances_from(cashflows: DataFrame, currencies: list[str] | None
 
 def broker_cash_balances(spark: SparkSession, base: str) -> DataFrame:
     return broker_cash_balances_from(Tables(spark, base).broker_cashflows)
+
+
+# --- ledger archive ------------------------------------------------------------------
+
+
+def snapshot_with_retention_from(spark: SparkSession, tickets: DataFrame, archive_path: str, keep: int = 5) -> DataFrame:
+    """Archive the ledger as it stood at each month end, keeping the newest ``keep`` snapshots before each save.
+
+    One run per month end of the years in the ledger, in order: expire all
+    but the newest ``keep`` snapshots, then save the tickets booked up to
+    that month end, labelled with their latest booking date. Returns the
+    snapshots left, with row counts.
+    """
+    from settlekit.operators.sinks import SnapshotArchive
+    from settlekit.plans.securities import month_ends_of_years
+
+    years = [r[0] for r in tickets.select(F.year("date")).distinct().collect() if r[0] is not None]
+    archive = SnapshotArchive(spark, archive_path, keep)
+    for month_end in month_ends_of_years(years):
+        archive.expire()
+        rows = tickets.where(F.col("date") <= F.lit(month_end))
+        if rows.limit(1).count():
+            archive.save(rows, "date")
+    return spark.read.parquet(archive_path).groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def snapshot_with_retention(spark: SparkSession, base: str) -> DataFrame:
+    from settlekit.session import work_dir
+
+    return snapshot_with_retention_from(spark, Tables(spark, base).cash_tickets, work_dir(spark, "ledger-snapshots"))

@@ -373,3 +373,216 @@ def write_holdings(holdings: DataFrame, path: str) -> None:
         .partitionBy("date")
         .parquet(path)
     )
+
+
+# --- position checks and spread enrichment ------------------------------------------
+
+
+def reconcile_positions_from(lines: DataFrame, lots: DataFrame, master: DataFrame) -> DataFrame:
+    """Broker-reported quantities against internal lots per (date, account, prime, ticker).
+
+    Only (date, prime) pairs the broker reported at all are compared.
+    """
+    from settlekit.operators.reconcile import combine_sides
+
+    holdings = consolidate_holdings_from(lines, master)
+    by6 = master_by_sedol6(master, "bb_code")
+    broker = holdings.join(by6, F.substring(holdings.sedol, 1, 6) == by6._k_sedol6, "left").select(
+        "date",
+        "account",
+        "prime",
+        F.coalesce(F.col("m_bb_code"), F.col("bb_code")).alias("ticker"),
+        F.col("quantity").alias("_b"),
+    )
+    reported = broker.select("date", "prime").distinct()
+    internal = lots.select(
+        "date", "account", "prime", F.col("bb_code").alias("ticker"), F.col("quantity_adj").alias("_i")
+    ).join(reported, ["date", "prime"], "left_semi")
+    g = combine_sides(
+        internal, broker, ["date", "account", "prime", "ticker"], [F.sum("_i").alias("_i"), F.sum("_b").alias("_b")]
+    )
+    broker_qty = F.when(F.col("has_right"), F.coalesce(F.col("_b"), F.lit(0.0)))
+    internal_qty = F.when(F.col("has_left"), F.coalesce(F.col("_i"), F.lit(0.0)))
+    diff = F.coalesce(broker_qty, F.lit(0.0)) - F.coalesce(internal_qty, F.lit(0.0))
+    status = (
+        F.when(~F.col("has_left"), F.lit("internal missing"))
+        .when(~F.col("has_right"), F.lit("broker missing"))
+        .when(broker_qty != internal_qty, F.lit("break"))
+        .otherwise(F.lit("matched"))
+    )
+    return g.select(
+        "date",
+        "account",
+        "prime",
+        "ticker",
+        broker_qty.alias("broker_qty"),
+        internal_qty.alias("internal_qty"),
+        diff.alias("diff"),
+        status.alias("status"),
+    )
+
+
+def reconcile_positions(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return reconcile_positions_from(t.position_lines, t.internal_lots, t.security_master)
+
+
+def attach_spreads(holdings: DataFrame, by_sedol: DataFrame, by_ric: DataFrame) -> DataFrame:
+    """Financing spread of each swap holding: by (SEDOL, side), then (RIC, side), then its own value, then 0.
+
+    ``by_sedol`` has (date, prime, sedol6, type, spread); ``by_ric`` has
+    (date, prime, ric, type, spread); both unique on their keys.
+    """
+    s = by_sedol.select("date", "prime", F.col("sedol6").alias("_s6"), "type", F.col("spread").alias("_by_sedol"))
+    r = by_ric.select("date", "prime", F.col("ric").alias("_ric"), "type", F.col("spread").alias("_by_ric"))
+    swaps = holdings.where(F.col("on_swap").isin("SWAP", "SWAP_FF")).withColumn("_s6", F.substring("sedol", 1, 6))
+    df = swaps.join(s, ["date", "prime", "_s6", "type"], "left").join(
+        r, (swaps.date == r.date) & (swaps.prime == r.prime) & (swaps.ric == r._ric) & (swaps.type == r.type), "left"
+    )
+    spread = F.coalesce(F.col("_by_sedol"), F.col("_by_ric"), swaps.ref_spread, F.lit(0.0))
+    source = (
+        F.when(F.col("_by_sedol").isNotNull(), F.lit("sedol"))
+        .when(F.col("_by_ric").isNotNull(), F.lit("ric"))
+        .when(swaps.ref_spread.isNotNull(), F.lit("own"))
+        .otherwise(F.lit("default"))
+    )
+    return df.select(*[swaps[c] for c in holdings.columns], spread.alias("spread"), source.alias("spread_source"))
+
+
+def known_spreads(holdings: DataFrame, key: Column, key_name: str) -> DataFrame:
+    """|quantity|-weighted spread of the lines that report one, per (date, prime, key, side)."""
+    absq = F.abs("quantity")
+    return (
+        holdings.where(F.col("ref_spread").isNotNull() & key.isNotNull())
+        .groupBy("date", "prime", key.alias(key_name), "type")
+        .agg(F.try_divide(F.sum(F.col("ref_spread") * absq), F.sum(absq)).alias("spread"))
+    )
+
+
+def attach_spreads_from(lines: DataFrame, master: DataFrame) -> DataFrame:
+    """Swap holdings with a spread for every line, the day's same-broker rates filling unknown ones."""
+    holdings = consolidate_holdings_from(lines, master)
+    by_sedol = known_spreads(holdings, F.substring("sedol", 1, 6), "sedol6")
+    by_ric = known_spreads(holdings, F.col("ric"), "ric")
+    return attach_spreads(holdings, by_sedol, by_ric).select(
+        "h_ref", "date", "prime", "account", "src_file", "line_no", "sedol", "ric", "type", "quantity",
+        "ref_spread", "spread", "spread_source",
+    )
+
+
+def attach_spreads_query(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return attach_spreads_from(t.position_lines, t.security_master)
+
+
+def weighted_spread_distinct_from(lines: DataFrame) -> DataFrame:
+    """Per day, broker, RIC and side: distinct (spread, quantity) events weighted by signed quantity.
+
+    Events are swap lines with a non-zero spread; repeated identical events
+    count once; results that are not finite are dropped.
+    """
+    rated = with_rates(with_signs(kept_lines(lines))).where(
+        F.upper(F.trim("product_cell")).isin(SWAP_PRODUCTS) & (F.col("spread") != 0)
+    )
+    events = rated.select(
+        "report_date", "broker", blank_to_null(F.col("ric_cell")).alias("ric"), "spread", "quantity", "side"
+    ).distinct()
+    out = events.groupBy("report_date", "broker", "ric", "side").agg(
+        F.try_divide(F.sum(F.col("spread") * F.col("quantity")), F.sum("quantity")).alias("spread"),
+        F.count(F.lit(1)).alias("events"),
+    )
+    return out.where(F.col("spread").isNotNull() & ~F.isnan("spread"))
+
+
+def weighted_spread_distinct(spark: SparkSession, base: str) -> DataFrame:
+    return weighted_spread_distinct_from(Tables(spark, base).position_lines)
+
+
+def apply_overrides(
+    df: DataFrame,
+    column: str,
+    overrides: DataFrame,
+    mode: str = "always",
+    blocklist: DataFrame | None = None,
+    blocked_column: str | None = None,
+) -> DataFrame:
+    """Apply a manual mapping ``overrides(from_value, to_value)`` to ``column``.
+
+    ``always``: a mapped value replaces the column. ``fill``: the mapping only
+    fills a null column, keyed by ``from_value`` matching another column
+    named in the mapping's ``key`` (default: the column itself). A
+    ``blocklist(value)`` nulls ``blocked_column`` where it matches.
+    """
+    m = overrides.select(F.col("from_value").alias("_from"), F.col("to_value").alias("_to")).dropDuplicates(["_from"])
+    out = df.join(m, df[column] == m._from, "left")
+    if mode == "always":
+        out = out.withColumn(column, F.coalesce(F.col("_to"), F.col(column)))
+    elif mode == "fill":
+        out = out.withColumn(column, F.coalesce(F.col(column), F.col("_to")))
+    else:
+        raise ValueError(f"unknown override mode {mode!r}")
+    out = out.drop("_from", "_to")
+    if blocklist is not None and blocked_column:
+        blocked = blocklist.select(F.col("value").alias("_blocked")).distinct().withColumn("_hit", F.lit(True))
+        out = out.join(blocked, out[blocked_column] == blocked._blocked, "left")
+        out = out.withColumn(
+            blocked_column, F.when(F.col("_hit"), F.lit(None)).otherwise(F.col(blocked_column))
+        ).drop("_blocked", "_hit")
+    return out
+
+
+def identifier_overrides(master: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Override tables derived from reference data.
+
+    Ticker renames: each old ticker in the change log maps to the current
+    ticker of its security (always wins). ISIN fills: each ticker's master
+    ISIN (fills gaps). Blocklist: ISINs carried by more than one master SEDOL.
+    """
+    current = master.select("sedol", F.col("bb_code").alias("to_value"))
+    renames = (
+        changes.where(F.col("bb_code_old").isNotNull())
+        .join(current, "sedol", "inner")
+        .select(F.col("bb_code_old").alias("from_value"), "to_value")
+    )
+    isin_fill = master.where(F.col("isin").isNotNull()).groupBy(F.col("bb_code").alias("from_value")).agg(
+        F.min_by("isin", "sedol").alias("to_value")
+    )
+    ambiguous = (
+        master.where(F.col("isin").isNotNull())
+        .groupBy("isin")
+        .agg(F.count_distinct("sedol").alias("n"))
+        .where(F.col("n") > 1)
+        .select(F.col("isin").alias("value"))
+    )
+    return renames, isin_fill, ambiguous
+
+
+def apply_overrides_from(lines: DataFrame, master: DataFrame, changes: DataFrame) -> DataFrame:
+    """Identifier cells of kept position lines after ticker renames, ISIN gap fills and the ISIN blocklist."""
+    renames, isin_fill, blocked = identifier_overrides(master, changes)
+    df = kept_lines(lines).select(
+        "src_file",
+        "line_no",
+        blank_to_null(F.col("sedol_cell")).alias("sedol"),
+        strip_equity(F.col("ticker_cell")).alias("bb_code"),
+        blank_to_null(F.col("isin_cell")).alias("isin"),
+    )
+    df = apply_overrides(df, "bb_code", renames, "always")
+    filled = isin_fill.select(F.col("from_value").alias("_bb"), F.col("to_value").alias("_isin_fill"))
+    df = df.join(filled, df.bb_code == filled._bb, "left").withColumn(
+        "isin", F.coalesce(F.col("isin"), F.col("_isin_fill"))
+    ).drop("_bb", "_isin_fill")
+    blocked_set = blocked.select(F.col("value").alias("_blocked")).withColumn("_hit", F.lit(True))
+    df = df.join(blocked_set, df.isin == blocked_set._blocked, "left")
+    return df.select(
+        "src_file",
+        "line_no",
+        "sedol",
+        "bb_code",
+        F.when(F.col("_hit"), F.lit(None)).otherwise(F.col("isin")).alias("isin"),
+    )
+
+
+def apply_overrides_query(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return apply_overrides_from(t.position_lines, t.security_master, t.security_changes)
