@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 MONEY = "decimal(28,6)"
 
 _NUMBER = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_BRACKETED = r"^\((.*)\)$"
 
 
 def _cleaned(cell: Column) -> tuple[Column, Column, Column]:
     """Return (trimmed text, body without brackets or commas, bracketed flag)."""
     t = F.trim(cell)
-    bracketed = t.rlike(_BRACKETED)
-    inner = F.when(bracketed, F.regexp_extract(t, _BRACKETED, 1)).otherwise(t)
-    body = F.regexp_replace(F.trim(inner), ",", "")
+    bracketed = t.startswith("(") & t.endswith(")") & (F.length(t) >= 2)
+    inner = F.when(bracketed, F.substring(t, 2, F.length(t) - 2)).otherwise(t)
+    body = F.trim(F.translate(inner, ",", ""))
     return t, body, bracketed
 
 

@@ -112,6 +112,11 @@ def kept_lines(lines: DataFrame) -> DataFrame:
     return classified(current_files(lines)).where(F.col("_status").isin(OK, NO_ID))
 
 
+def current_content_lines(lines: DataFrame) -> DataFrame:
+    """Lines of current files that are neither blank nor repeated headers."""
+    return classified(current_files(lines)).where(~F.col("_status").isin(BLANK, HEADER))
+
+
 def content_lines(lines: DataFrame) -> DataFrame:
     """Lines that are neither blank nor repeated headers."""
     return classified(lines).where(~F.col("_status").isin(BLANK, HEADER))
@@ -313,8 +318,7 @@ def normalized_lines(lines: DataFrame) -> DataFrame:
     """Kept lines of current files with every broker convention applied (no parent ids yet)."""
     from settlekit.functions.identifiers import map_lookup
 
-    content = current_files(content_lines(lines))
-    with_acc = with_accounts(content)
+    with_acc = with_accounts(current_content_lines(lines))
     kept = with_acc.where(F.col("_status").isin(OK, NO_ID))
     rated = with_rates(with_signs(kept))
     return rated.select(

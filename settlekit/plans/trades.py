@@ -22,6 +22,7 @@ from settlekit.functions.identifiers import blank_to_null, complete_sedol, count
 from settlekit.operators.allocation import OK, allocate_fill, allocate_sizes
 from settlekit.operators.asof import asof_dates, fx_on
 from settlekit.operators.lookup import lookup, master_by_bb_code
+from settlekit.session import materialize
 from settlekit.sources.tables import Tables
 
 FUND_PREFIX = "KTF_"
@@ -55,7 +56,7 @@ def cutoff_orders(blotter: DataFrame) -> DataFrame:
         "emsx_date", "market_group", F.col("asof_snapshot_ts").alias("snapshot_ts")
     )
     rows = orders.join(picks, ["emsx_date", "market_group", "snapshot_ts"], "inner")
-    return rows.dropDuplicates()
+    return materialize(rows.dropDuplicates())
 
 
 def snapshot_at_cutoff_from(blotter: DataFrame) -> DataFrame:
@@ -283,7 +284,7 @@ def trades_with_orders(blotter: DataFrame, master: DataFrame, fx_daily: DataFram
     )
     allocated = F.col("_a_status").isNotNull()
     principal = F.col("filled") * F.col("emsx_day_avg_price") * F.col("multiplier")
-    return (
+    trades = (
         df.withColumn("trade_date", F.col("emsx_date"))
         .withColumn("position", F.when(allocated, F.col("_a_position")).otherwise(F.lit(1)).cast("int"))
         .withColumn(
@@ -298,6 +299,7 @@ def trades_with_orders(blotter: DataFrame, master: DataFrame, fx_daily: DataFram
         .withColumn("principal_usd", F.try_divide(F.col("principal_local"), F.col("fx")))
         .drop("_a_position", "_a_account", "_a_size", "_a_filled", "_a_status")
     )
+    return materialize(trades)
 
 
 def allocate_trades_from(blotter: DataFrame, master: DataFrame, fx_daily: DataFrame) -> DataFrame:

@@ -64,3 +64,15 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def materialize(df):
+    """Write ``df`` to the reliable checkpoint folder and continue from there.
+
+    Used at the boundary of an intermediate result that several branches of
+    a job read (orders at cutoff, allocated trades): the work below it runs
+    once, later plans stay small, and a lost executor re-reads the
+    checkpoint instead of recomputing the lineage.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -70,5 +70,5 @@ def attachment_landing_stream(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "attachment-landing")
     source = f"{root}/arrivals"
     replay_files(inbound.where(F.col("message_id").isNotNull()), "sent_ts", source)
-    run_attachment_landing(spark, source, inbound.schema, f"{root}/landed", f"{root}/checkpoint")
+    run_attachment_landing(spark, source, inbound.schema, f"{root}/landed", f"{root}/checkpoint", files_per_batch=4)
     return spark.read.parquet(f"{root}/landed").select(*LANDED_COLUMNS)

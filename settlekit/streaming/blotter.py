@@ -73,5 +73,5 @@ def blotter_state_stream(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "blotter-state")
     source = f"{root}/arrivals"
     replay_files(blotter, "loaded_ts", source)
-    run_blotter_state(spark, source, blotter.schema, f"{root}/state", f"{root}/checkpoint")
+    run_blotter_state(spark, source, blotter.schema, f"{root}/state", f"{root}/checkpoint", files_per_batch=4)
     return spark.read.parquet(f"{root}/state").select(*KEY, "snapshot_ts", *STATE_COLUMNS)

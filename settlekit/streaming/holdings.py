@@ -87,6 +87,7 @@ def refresh_holdings_stream(spark: SparkSession, base: str) -> DataFrame:
     source = f"{root}/arrivals"
     replay_files(lines, "report_date", source)
     run_holdings_refresh(
-        spark, source, lines.schema, t.security_master, f"{root}/raw", f"{root}/holdings", f"{root}/checkpoint"
+        spark, source, lines.schema, t.security_master, f"{root}/raw", f"{root}/holdings", f"{root}/checkpoint",
+        files_per_batch=4,
     )
     return spark.read.parquet(f"{root}/holdings").select(*STREAM_COLUMNS)
