@@ -107,23 +107,60 @@ def resolve_cashflow_tickers(lines: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def parsed_cashflows(cashflows: DataFrame) -> DataFrame:
-    return (
-        cashflows.withColumn("amount", parse_decimal(F.col("amount_cell")))
-        .withColumn("financing", parse_decimal(F.col("financing_cell")))
-        .withColumn("trade_date", parse_report_date(F.col("trade_date_cell"), month_first()))
-        .withColumn("settle_date", parse_report_date(F.col("settle_date_cell"), month_first()))
+    """Cash-flow lines with amounts and dates parsed (one projection)."""
+    return cashflows.select(
+        "*",
+        parse_decimal(F.col("amount_cell")).alias("amount"),
+        parse_decimal(F.col("financing_cell")).alias("financing"),
+        parse_report_date(F.col("trade_date_cell"), month_first()).alias("trade_date"),
+        parse_report_date(F.col("settle_date_cell"), month_first()).alias("settle_date"),
+        _word("event_cell").alias("_event"),
+        _word("status_cell").alias("_status"),
+        _word("level_cell").alias("_level"),
+    )
+
+
+def resolved_cashflows(cashflows: DataFrame, master: DataFrame) -> DataFrame:
+    """Parsed lines of the events the reconciliations use, with tickers resolved, written once.
+
+    The unwind, dividend and reset branches of a report all read this one
+    checkpointed result instead of parsing the reports three times.
+    """
+    from settlekit.session import materialize
+
+    events = cashflows.where(
+        _word("event_cell").isin("unwind", "close", "dividend", "reset", "financing payment")
+    )
+    return materialize(resolve_cashflow_tickers(parsed_cashflows(events), master))
+
+
+def unwind_lines(resolved: DataFrame) -> DataFrame:
+    """Unwind and close lines at trade level (or without a level), not cancelled."""
+    return resolved.where(
+        F.col("_event").isin("unwind", "close")
+        & (F.col("level_cell").isNull() | (F.col("_level") == "trade"))
+        & ~F.col("_status").isin(CANCELLED_WORDS)
     )
 
 
-def broker_unwind_cashflows_from(cashflows: DataFrame, master: DataFrame) -> DataFrame:
+def dividend_lines(resolved: DataFrame) -> DataFrame:
+    """Settled USD dividend lines; JPM only at trade level and SETTLED."""
+    return resolved.where(
+        (F.col("_event") == "dividend")
+        & (F.upper(F.trim("pay_ccy_cell")) == "USD")
+        & ~F.col("_status").isin(CANCELLED_WORDS)
+        & ((F.col("broker") != "JPM") | ((F.col("_level") == "trade") & (F.col("_status") == "settled")))
+    )
+
+
+def broker_unwind_cashflows_from(cashflows: DataFrame, master: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """Swap unwind flows as reported, one row per report line, repeats kept."""
-    lines = cashflows.where(
-        _word("event_cell").isin("unwind", "close")
-        & (F.col("level_cell").isNull() | (_word("level_cell") == "trade"))
-        & not_cancelled()
+    if resolved is None:
+        lines = cashflows.where(_word("event_cell").isin("unwind", "close"))
+        resolved = resolve_cashflow_tickers(parsed_cashflows(lines), master)
+    return unwind_lines(resolved).select(
+        "src_file", "line_no", "broker", "bb_code", "trade_date", "settle_date", "amount"
     )
-    df = resolve_cashflow_tickers(parsed_cashflows(lines), master)
-    return df.select("src_file", "line_no", "broker", "bb_code", "trade_date", "settle_date", "amount")
 
 
 def broker_unwind_cashflows(spark: SparkSession, base: str) -> DataFrame:
@@ -131,19 +168,12 @@ def broker_unwind_cashflows(spark: SparkSession, base: str) -> DataFrame:
     return broker_unwind_cashflows_from(t.broker_cashflows, t.security_master)
 
 
-def broker_dividends_from(cashflows: DataFrame, master: DataFrame) -> DataFrame:
+def broker_dividends_from(cashflows: DataFrame, master: DataFrame, resolved: DataFrame | None = None) -> DataFrame:
     """Settled USD cash dividends, one row per report line."""
-    lines = cashflows.where(
-        (_word("event_cell") == "dividend")
-        & (F.upper(F.trim("pay_ccy_cell")) == "USD")
-        & not_cancelled()
-        & (
-            (F.col("broker") != "JPM")
-            | ((_word("level_cell") == "trade") & (_word("status_cell") == "settled"))
-        )
-    )
-    df = resolve_cashflow_tickers(parsed_cashflows(lines), master)
-    return df.select("src_file", "line_no", "broker", "bb_code", "settle_date", "amount")
+    if resolved is None:
+        lines = cashflows.where(_word("event_cell") == "dividend")
+        resolved = resolve_cashflow_tickers(parsed_cashflows(lines), master)
+    return dividend_lines(resolved).select("src_file", "line_no", "broker", "bb_code", "settle_date", "amount")
 
 
 def broker_dividends(spark: SparkSession, base: str) -> DataFrame:
@@ -154,7 +184,7 @@ def broker_dividends(spark: SparkSession, base: str) -> DataFrame:
 def unmapped_identifiers_from(cashflows: DataFrame, master: DataFrame) -> DataFrame:
     """Broker securities that resolve to no ticker, with line count and amount."""
     lines = cashflows.where(_word("event_cell").isin("unwind", "close", "dividend"))
-    df = resolve_cashflow_tickers(lines.withColumn("amount", parse_decimal(F.col("amount_cell"))), master)
+    df = resolve_cashflow_tickers(lines.select("*", parse_decimal(F.col("amount_cell")).alias("amount")), master)
     return (
         df.where(F.col("bb_code").isNull())
         .groupBy("broker", "ric", "sedol")
@@ -191,9 +221,11 @@ def internal_unwinds(tickets: DataFrame) -> DataFrame:
 UNWIND_KEYS = ["prime", "settle_date", "bb_code", "trade_date"]
 
 
-def reconcile_unwinds_from(tickets: DataFrame, cashflows: DataFrame, master: DataFrame) -> DataFrame:
+def reconcile_unwinds_from(
+    tickets: DataFrame, cashflows: DataFrame, master: DataFrame, resolved: DataFrame | None = None
+) -> DataFrame:
     """Internal swap closes against broker unwinds per (prime, settle date, ticker, trade date)."""
-    broker = broker_unwind_cashflows_from(cashflows, master).select(
+    broker = broker_unwind_cashflows_from(cashflows, master, resolved).select(
         F.col("broker").alias("prime"), "settle_date", "bb_code", "trade_date", F.col("amount").alias("broker_amount")
     )
     return reconcile_amounts(internal_unwinds(tickets), broker, UNWIND_KEYS, threshold=THRESHOLD)
@@ -207,7 +239,9 @@ def reconcile_unwinds(spark: SparkSession, base: str) -> DataFrame:
 DIVIDEND_KEYS = ["prime", "settle_date", "bb_code"]
 
 
-def reconcile_dividends_from(tickets: DataFrame, cashflows: DataFrame, master: DataFrame) -> DataFrame:
+def reconcile_dividends_from(
+    tickets: DataFrame, cashflows: DataFrame, master: DataFrame, resolved: DataFrame | None = None
+) -> DataFrame:
     """Internal USD cash dividends against broker dividend payments."""
     internal = tickets.where((F.col("event") == "cash dividend") & (F.col("currency") == "USD")).select(
         "prime",
@@ -217,7 +251,7 @@ def reconcile_dividends_from(tickets: DataFrame, cashflows: DataFrame, master: D
         "ticket_id",
         "date_trade_entry",
     )
-    broker = broker_dividends_from(cashflows, master).select(
+    broker = broker_dividends_from(cashflows, master, resolved).select(
         F.col("broker").alias("prime"), "settle_date", "bb_code", F.col("amount").alias("broker_amount")
     )
     out = reconcile_amounts(
@@ -252,21 +286,21 @@ def break_totals(spark: SparkSession, base: str) -> DataFrame:
     return break_totals_from(reconcile_unwinds(spark, base))
 
 
-def reset_financing_from(cashflows: DataFrame) -> DataFrame:
+def reset_financing_from(cashflows: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """Swap reset interest per broker and settle date, labelled with the previous month."""
-    df = parsed_cashflows(cashflows.where(not_cancelled()))
-    ev = _word("event_cell")
+    df = (parsed if parsed is not None else parsed_cashflows(cashflows)).where(~F.col("_status").isin(CANCELLED_WORDS))
+    ev = F.col("_event")
     broker = F.col("broker")
     value = (
         F.when((broker == "GS") & (ev == "financing payment") & is_month_end(F.col("settle_date")), F.col("amount"))
         .when((broker == "BOAML") & (ev == "reset"), F.col("amount"))
-        .when((broker == "JPM") & (ev == "reset") & (_word("status_cell") == "unsettled"), F.col("amount"))
+        .when((broker == "JPM") & (ev == "reset") & (F.col("_status") == "unsettled"), F.col("amount"))
         .when((broker == "MS") & (ev == "reset"), F.col("financing"))
     )
     counted = (
         ((broker == "GS") & (ev == "financing payment") & F.coalesce(is_month_end(F.col("settle_date")), F.lit(False)))
         | ((broker == "BOAML") & (ev == "reset"))
-        | ((broker == "JPM") & (ev == "reset") & (_word("status_cell") == "unsettled"))
+        | ((broker == "JPM") & (ev == "reset") & (F.col("_status") == "unsettled"))
         | ((broker == "MS") & (ev == "reset"))
     )
     return (
@@ -365,9 +399,10 @@ def cash_break_report_from(unwinds: DataFrame, dividends: DataFrame, resets: Dat
 
 def cash_break_report(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    unwinds = reconcile_unwinds_from(t.cash_tickets, t.broker_cashflows, t.security_master)
-    dividends = reconcile_dividends_from(t.cash_tickets, t.broker_cashflows, t.security_master)
-    return cash_break_report_from(unwinds, dividends, reset_financing_from(t.broker_cashflows))
+    resolved = resolved_cashflows(t.broker_cashflows, t.security_master)
+    unwinds = reconcile_unwinds_from(t.cash_tickets, t.broker_cashflows, t.security_master, resolved)
+    dividends = reconcile_dividends_from(t.cash_tickets, t.broker_cashflows, t.security_master, resolved)
+    return cash_break_report_from(unwinds, dividends, reset_financing_from(t.broker_cashflows, resolved))
 
 
 def balance_view(report: DataFrame) -> DataFrame:
@@ -379,7 +414,8 @@ def balance_view(report: DataFrame) -> DataFrame:
 
 def cashflow_detail_from(tickets: DataFrame, cashflows: DataFrame, master: DataFrame) -> DataFrame:
     """Rows behind each unwind that is not matched: internal tickets and broker lines."""
-    unwinds = reconcile_unwinds_from(tickets, cashflows, master).where(F.col("status") != "matched")
+    resolved = resolved_cashflows(cashflows, master)
+    unwinds = reconcile_unwinds_from(tickets, cashflows, master, resolved).where(F.col("status") != "matched")
     keys = unwinds.select(*UNWIND_KEYS, F.col("status").alias("break_status"))
     internal = (
         tickets.where((F.col("event") == "close trade") & (F.col("on_swap") == "SWAP"))
@@ -395,7 +431,7 @@ def cashflow_detail_from(tickets: DataFrame, cashflows: DataFrame, master: DataF
         )
         .withColumn("negated_net", (-F.col("net")).cast(MONEY))
     )
-    broker = broker_unwind_cashflows_from(cashflows, master).select(
+    broker = broker_unwind_cashflows_from(cashflows, master, resolved).select(
         F.col("broker").alias("prime"),
         "settle_date",
         "bb_code",
@@ -528,8 +564,8 @@ def broker_cash_balances_from(cashflows: DataFrame, currencies: list[str] | None
     the reports are added as they are.
     """
     listed = currencies or BALANCE_CURRENCIES
-    df = parsed_cashflows(cashflows.where(not_cancelled() & (_word("status_cell") == "settled"))).withColumn(
-        "currency", F.upper(F.trim("pay_ccy_cell"))
+    df = parsed_cashflows(cashflows.where(not_cancelled() & (_word("status_cell") == "settled"))).select(
+        "*", F.upper(F.trim("pay_ccy_cell")).alias("currency")
     )
     per = df.groupBy("broker", "settle_date", "currency").agg(F.sum("amount").cast(MONEY).alias("balance"))
     wide = per.groupBy("broker", "settle_date").pivot("currency", listed).agg(F.first("balance"))
