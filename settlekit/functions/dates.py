@@ -156,8 +156,8 @@ def trading_date(ts: Column) -> Column:
     Times up to and including 06:25:00 belong to the previous day; a Saturday
     or Sunday then moves back to the Friday before. Holidays are ignored.
     """
-    seconds = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
     day = F.to_date(ts)
-    base = F.when(seconds <= 6 * 3600 + 25 * 60, F.date_sub(day, 1)).otherwise(day)
+    early = ts <= F.to_timestamp_ntz(F.concat(day.cast("string"), F.lit(" 06:25:00")))
+    base = F.when(early, F.date_sub(day, 1)).otherwise(day)
     wd = weekday_index(base)
     return F.when(wd == 5, F.date_sub(base, 1)).when(wd == 6, F.date_sub(base, 2)).otherwise(base)

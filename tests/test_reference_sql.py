@@ -1,0 +1,34 @@
+"""Jobs compared with independent SQL statements of their results (DuckDB), on regular and odd tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from settlekit.plans import calendars, securities, securities_sql, trades
+from tests.oracle import assert_same
+
+CASES = [
+    (securities.security_aliases, securities_sql.SECURITY_ALIASES_SQL),
+    (securities.traded_ticker_map, securities_sql.TRADED_TICKER_MAP_SQL),
+    (securities.normalize_admin_rics, securities_sql.NORMALIZE_ADMIN_RICS_SQL),
+    (securities.publish_security_master, securities_sql.PUBLISH_SECURITY_MASTER_SQL),
+    (securities.fx_rates_long, securities_sql.FX_RATES_LONG_SQL),
+    (securities.asof_fx_rates, securities_sql.ASOF_FX_RATES_SQL),
+    (securities.security_master_asof, securities_sql.SECURITY_MASTER_ASOF_SQL),
+    (calendars.business_calendar, securities_sql.BUSINESS_CALENDAR_SQL),
+    (trades.complete_sedols, securities_sql.COMPLETE_SEDOLS_SQL),
+    (trades.normalize_tickers, securities_sql.NORMALIZE_TICKERS_SQL),
+    (trades.trading_date, securities_sql.TRADING_DATE_SQL),
+    (trades.archive_eod_snapshots, securities_sql.ARCHIVE_EOD_SNAPSHOTS_SQL),
+    (trades.snapshot_at_cutoff, securities_sql.SNAPSHOT_AT_CUTOFF_SQL),
+    (trades.decode_routing_notes, securities_sql.DECODE_ROUTING_NOTES_SQL),
+    (trades.explode_allocations, securities_sql.EXPLODE_ALLOCATIONS_SQL),
+    (trades.broker_fill_rates, securities_sql.BROKER_FILL_RATES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("which", ["medium", "odd"])
+def test_matches_sql(spark, request, which, job, sql):
+    base = request.getfixturevalue(which)
+    assert_same(job(spark, base), sql, base)
