@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from settlekit.plans import calendars, securities, securities_sql, trades
+from settlekit.plans import calendars, holdings, holdings_sql, securities, securities_sql, trades
 from tests.oracle import assert_same
 
 CASES = [
@@ -24,6 +24,16 @@ CASES = [
     (trades.decode_routing_notes, securities_sql.DECODE_ROUTING_NOTES_SQL),
     (trades.explode_allocations, securities_sql.EXPLODE_ALLOCATIONS_SQL),
     (trades.broker_fill_rates, securities_sql.BROKER_FILL_RATES_SQL),
+    (holdings.validate_position_lines, holdings_sql.VALIDATE_POSITION_LINES_SQL),
+    (holdings.fill_down_accounts, holdings_sql.FILL_DOWN_ACCOUNTS_SQL),
+    (holdings.sign_quantities, holdings_sql.SIGN_QUANTITIES_SQL),
+    (holdings.normalize_rates, holdings_sql.NORMALIZE_RATES_SQL),
+    (holdings.flag_expiring_swaps, holdings_sql.FLAG_EXPIRING_SWAPS_SQL),
+    (holdings.weighted_financing, holdings_sql.WEIGHTED_FINANCING_SQL),
+    (holdings.mean_short_spread, holdings_sql.MEAN_SHORT_SPREAD_SQL),
+    (securities.clean_identifiers, holdings_sql.CLEAN_IDENTIFIERS_SQL),
+    (securities.resolve_parent_security, holdings_sql.RESOLVE_PARENT_SECURITY_SQL),
+    (securities.complete_identifiers, holdings_sql.COMPLETE_IDENTIFIERS_SQL),
 ]
 
 
