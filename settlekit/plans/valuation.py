@@ -189,7 +189,7 @@ def reconcile_physical_valuations(spark: SparkSession, base: str) -> DataFrame:
 
 def reconcile_nav_swaps_from(valuations: DataFrame, lots: DataFrame, master: DataFrame) -> DataFrame:
     """Internal swap MTM against the administrator's MTM and cash adjustment, per ticker and prime."""
-    admin = admin_swaps(valuations, master).select(
+    admin = admin_swaps(valuations, master).where(F.col("bb_code").isNotNull()).select(
         F.col("valuation_date").alias("date"),
         "bb_code",
         F.col("sheet").alias("prime"),

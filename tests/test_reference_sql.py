@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from settlekit.plans import calendars, holdings, holdings_sql, securities, securities_sql, trades
+from settlekit.plans import calendars, holdings, holdings_sql, securities, securities_sql, trades, valuation, valuation_sql
 from tests.oracle import assert_same
 
 CASES = [
@@ -34,6 +34,14 @@ CASES = [
     (securities.clean_identifiers, holdings_sql.CLEAN_IDENTIFIERS_SQL),
     (securities.resolve_parent_security, holdings_sql.RESOLVE_PARENT_SECURITY_SQL),
     (securities.complete_identifiers, holdings_sql.COMPLETE_IDENTIFIERS_SQL),
+    (valuation.swap_valuation, valuation_sql.SWAP_VALUATION_SQL),
+    (valuation.physical_valuation, valuation_sql.PHYSICAL_VALUATION_SQL),
+    (valuation.swap_position_mtm, valuation_sql.SWAP_POSITION_MTM_SQL),
+    (valuation.holdings_concentration, valuation_sql.HOLDINGS_CONCENTRATION_SQL),
+    (valuation.dividend_accrual_report, valuation_sql.DIVIDEND_ACCRUAL_REPORT_SQL),
+    (valuation.reconcile_swap_valuations, valuation_sql.RECONCILE_SWAP_VALUATIONS_SQL),
+    (valuation.reconcile_physical_valuations, valuation_sql.RECONCILE_PHYSICAL_VALUATIONS_SQL),
+    (valuation.reconcile_nav_swaps, valuation_sql.RECONCILE_NAV_SWAPS_SQL),
 ]
 
 
