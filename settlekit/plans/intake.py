@@ -35,7 +35,7 @@ def attachments(inbound: DataFrame) -> DataFrame:
 
 
 def folder_day(folder: Column) -> Column:
-    return F.to_date(F.substring(folder, 1, 8), "yyyyMMdd")
+    return F.try_to_date(F.substring(folder, 1, 8), "yyyyMMdd")
 
 
 def eligibility(att: DataFrame) -> DataFrame:
@@ -121,7 +121,9 @@ def chosen_attachments(spark: SparkSession, inbound: DataFrame) -> DataFrame:
     cand = rule_matches(att, rules(spark))
     newest = Window.partitionBy("folder", "broker", "kind").orderBy(F.col("sent_ts").desc(), F.col("file_id").desc())
     picked = cand.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
-    per_key = Window.partitionBy("landing_key").orderBy(F.col("sent_ts").desc(), F.col("file_id").desc())
+    per_key = Window.partitionBy("landing_key").orderBy(
+        F.col("sent_ts").desc(), F.col("file_id").desc(), F.col("broker"), F.col("kind")
+    )
     return (
         picked.withColumn("_n", F.row_number().over(per_key))
         .where("_n = 1")
@@ -210,7 +212,7 @@ def latest_file_version_from(inbound: DataFrame) -> DataFrame:
         has_version,
         F.concat(F.regexp_extract("file_name", pattern, 1), F.regexp_extract("file_name", pattern, 3)),
     ).otherwise(F.col("file_name"))
-    version = F.when(has_version, F.regexp_extract("file_name", pattern, 2).cast("int")).otherwise(F.lit(0))
+    version = F.when(has_version, F.regexp_extract("file_name", pattern, 2).try_cast("int")).otherwise(F.lit(0))
     df = files.select("file_id", "folder", base.alias("base"), version.alias("version"))
     w = Window.partitionBy("folder", "base")
     return df.withColumn("is_latest", F.col("version") == F.max("version").over(w))

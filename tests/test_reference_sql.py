@@ -4,7 +4,18 @@ from __future__ import annotations
 
 import pytest
 
-from settlekit.plans import calendars, holdings, holdings_sql, securities, securities_sql, trades, valuation, valuation_sql
+from settlekit.plans import (
+    calendars,
+    holdings,
+    holdings_sql,
+    intake,
+    intake_sql,
+    securities,
+    securities_sql,
+    trades,
+    valuation,
+    valuation_sql,
+)
 from tests.oracle import assert_same
 
 CASES = [
@@ -42,6 +53,13 @@ CASES = [
     (valuation.reconcile_swap_valuations, valuation_sql.RECONCILE_SWAP_VALUATIONS_SQL),
     (valuation.reconcile_physical_valuations, valuation_sql.RECONCILE_PHYSICAL_VALUATIONS_SQL),
     (valuation.reconcile_nav_swaps, valuation_sql.RECONCILE_NAV_SWAPS_SQL),
+    (intake.filter_attachments, intake_sql.FILTER_ATTACHMENTS_SQL),
+    (intake.match_mail_rules, intake_sql.MATCH_MAIL_RULES_SQL),
+    (intake.name_attachments, intake_sql.NAME_ATTACHMENTS_SQL),
+    (intake.land_report_attachments, intake_sql.LAND_REPORT_ATTACHMENTS_SQL),
+    (intake.latest_file_version, intake_sql.LATEST_FILE_VERSION_SQL),
+    (intake.latest_report_file, intake_sql.LATEST_REPORT_FILE_SQL),
+    (intake.carry_forward_empty_report, intake_sql.CARRY_FORWARD_EMPTY_REPORT_SQL),
 ]
 
 
