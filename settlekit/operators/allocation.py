@@ -64,7 +64,7 @@ def allocate_fill(sized: DataFrame, order_key: str = "emsx_sequence") -> DataFra
     (order's filled shares) and ``lot``. When the fill equals the total size,
     each account is filled to its size. Otherwise each gets floor(size x fill
     / (total x lot)) x lot, and the remainder is handed out greedily in order
-    of (unfilled desc, filled asc, size desc, account asc), each taking at
+    of (unfilled desc, filled asc, size desc, account asc, position asc), each taking at
     most its unfilled size. A fill above the total size, or a missing size,
     rejects the whole order (status ``rejected``, filled null).
     """
@@ -88,7 +88,11 @@ def allocate_fill(sized: DataFrame, order_key: str = "emsx_sequence") -> DataFra
         "_unfilled", F.col("size") - F.col("_base")
     )
     greedy = order.orderBy(
-        F.col("_unfilled").desc(), F.col("_base").asc(), F.col("size").desc(), F.col("account").asc()
+        F.col("_unfilled").desc(),
+        F.col("_base").asc(),
+        F.col("size").desc(),
+        F.col("account").asc(),
+        F.col("position").asc(),
     ).rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("_unfilled").over(greedy), F.lit(0))
     take = F.least(F.col("_unfilled"), F.greatest(F.lit(0), F.col("_rest") - before))

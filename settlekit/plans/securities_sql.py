@@ -140,6 +140,14 @@ COUNTRY_OF_EXCHANGE = (
     "CASE trim(emsx_exchange) " + " ".join(f"WHEN '{a}' THEN '{b}'" for a, b in _EXCHANGES) + " ELSE trim(emsx_exchange) END"
 )
 
+# Blotter columns after the order key, loaded time and fill, in table order (the final tie-break).
+_REST_ORDER = ", ".join(f"{c} DESC NULLS LAST" for c in [
+    "snapshot_ts", "msg_sub_type", "emsx_ticker", "emsx_sedol", "emsx_exchange", "emsx_status", "emsx_side",
+    "emsx_account", "emsx_port_name", "emsx_broker", "emsx_amount", "emsx_day_avg_price", "emsx_cfd_flag",
+    "emsx_basket_name", "emsx_notes", "emsx_ts_ordnum", "emsx_custom_note1", "emsx_custom_note2",
+    "emsx_custom_note3", "emsx_custom_note4",
+])
+
 CUTOFF_ROWS_CTE = f"""
 o AS (SELECT DISTINCT b.*, {COUNTRY_OF_EXCHANGE} AS country_exchange FROM blotter_snapshots b WHERE msg_sub_type = 'O'),
 g AS (SELECT *, CASE WHEN country_exchange IN ('JP', 'AU', 'NZ', 'TW', 'KR') THEN '16:10'
@@ -151,8 +159,11 @@ c AS (SELECT DISTINCT emsx_date, market_group,
       FROM g WHERE market_group IS NOT NULL),
 s AS (SELECT DISTINCT snapshot_ts FROM blotter_snapshots),
 pick AS (SELECT c.emsx_date, c.market_group, (SELECT max(s.snapshot_ts) FROM s WHERE s.snapshot_ts < c.cutoff) AS snap FROM c),
-cut AS (SELECT g.* FROM g JOIN pick p ON g.emsx_date = p.emsx_date AND g.market_group = p.market_group
-        AND g.snapshot_ts = p.snap)
+cut0 AS (SELECT g.* FROM g JOIN pick p ON g.emsx_date = p.emsx_date AND g.market_group = p.market_group
+        AND g.snapshot_ts = p.snap),
+cut AS (SELECT DISTINCT ON (emsx_date, emsx_sequence) * FROM cut0
+        ORDER BY emsx_date, emsx_sequence, loaded_ts DESC NULLS LAST, emsx_day_fill DESC NULLS LAST,
+        {_REST_ORDER})
 """
 
 SNAPSHOT_AT_CUTOFF_SQL = f"""

@@ -36,8 +36,8 @@ ARCHIVE_BEFORE = "18:30:00"
 def cutoff_orders(blotter: DataFrame) -> DataFrame:
     """Blotter order rows (sub-type O) of the last snapshot strictly before each market's cutoff.
 
-    Adds ``country_exchange`` and ``market_group``. Rows identical in all
-    columns count once.
+    Adds ``country_exchange`` and ``market_group``; one row per order (see
+    :func:`one_row_per_order`).
     """
     orders = (
         blotter.where(F.col("msg_sub_type") == "O")
@@ -56,7 +56,23 @@ def cutoff_orders(blotter: DataFrame) -> DataFrame:
         "emsx_date", "market_group", F.col("asof_snapshot_ts").alias("snapshot_ts")
     )
     rows = orders.join(picks, ["emsx_date", "market_group", "snapshot_ts"], "inner")
-    return materialize(rows.dropDuplicates())
+    return materialize(one_row_per_order(rows))
+
+
+def one_row_per_order(rows: DataFrame) -> DataFrame:
+    """Keep one row per (order date, order number) of a snapshot.
+
+    A snapshot copy can land twice (rows equal but for ``loaded_ts``) and a
+    few copies disagree; the latest landed copy wins, then the larger
+    cumulative fill (fills never fall), then the whole row as a total order.
+    """
+    key = ["emsx_date", "emsx_sequence"]
+    derived = ["country_exchange", "market_group"]
+    rest = [c for c in rows.columns if c not in (*key, "loaded_ts", "emsx_day_fill", *derived)] + [
+        c for c in derived if c in rows.columns
+    ]
+    best = rows.groupBy(*key).agg(F.max(F.struct("loaded_ts", "emsx_day_fill", *rest)).alias("_r"))
+    return best.select(*[F.col(c) if c in key else F.col(f"_r.{c}") for c in rows.columns])
 
 
 def snapshot_at_cutoff_from(blotter: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from settlekit.plans import (
+    exports,
     calendars,
     holdings,
     holdings_sql,
@@ -13,6 +14,7 @@ from settlekit.plans import (
     securities,
     securities_sql,
     trades,
+    trades_sql,
     valuation,
     valuation_sql,
 )
@@ -60,6 +62,18 @@ CASES = [
     (intake.latest_file_version, intake_sql.LATEST_FILE_VERSION_SQL),
     (intake.latest_report_file, intake_sql.LATEST_REPORT_FILE_SQL),
     (intake.carry_forward_empty_report, intake_sql.CARRY_FORWARD_EMPTY_REPORT_SQL),
+    (trades.enrich_orders, trades_sql.ENRICH_ORDERS_SQL),
+    (trades.allocate_order_sizes, trades_sql.ALLOCATE_ORDER_SIZES_SQL),
+    (trades.allocate_fills, trades_sql.ALLOCATE_FILLS_SQL),
+    (trades.allocate_trades, trades_sql.ALLOCATE_TRADES_SQL),
+    (trades.trade_costs, trades_sql.TRADE_COSTS_SQL),
+    (trades.unique_order_numbers, trades_sql.UNIQUE_ORDER_NUMBERS_SQL),
+    (trades.unallocated_trades, trades_sql.UNALLOCATED_TRADES_SQL),
+    (trades.daily_trade_summary, trades_sql.DAILY_TRADE_SUMMARY_SQL),
+    (exports.export_intraday_fills, trades_sql.EXPORT_INTRADAY_FILLS_SQL),
+    (exports.export_order_load, trades_sql.EXPORT_ORDER_LOAD_SQL),
+    (calendars.settlement_dates, trades_sql.SETTLEMENT_DATES_SQL),
+    (calendars.settlement_dates_landing, trades_sql.SETTLEMENT_DATES_LANDING_SQL),
 ]
 
 
