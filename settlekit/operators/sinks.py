@@ -125,10 +125,17 @@ class SnapshotArchive:
         return expired
 
     def save(self, rows: DataFrame, date_col: str) -> object:
-        """Save ``rows`` as one snapshot labelled with their greatest ``date_col``."""
+        """Save ``rows`` as one snapshot labelled with their greatest ``date_col``.
+
+        A snapshot saved again under the same label replaces the earlier one.
+        """
         label = rows.agg(F.max(date_col)).first()[0]
-        rows.withColumn("snapshot_date", F.lit(label)).write.mode("append").partitionBy("snapshot_date").parquet(
-            self.path
+        (
+            rows.withColumn("snapshot_date", F.lit(label))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("snapshot_date")
+            .parquet(self.path)
         )
         self._written.add(label)
         return label

@@ -190,3 +190,53 @@ s5 AS (SELECT s4.*, coalesce(z_f.v, z_s.v, s4.sedol_out) AS z_sedol FROM s4
 SELECT s5.sedol, s5.bb_code, s5.isin, bb_code_out, sedol_out, isin_out, fs_id_r, z_sedol, zb.v AS z_bb_code
 FROM s5 LEFT JOIN zb ON zb.k = s5.z_sedol
 """
+
+
+def _decimal(cell: str) -> str:
+    return f"CAST({number_sql(cell).replace('AS DOUBLE', 'AS DECIMAL(38,10)').replace('0.0', '0')} AS DECIMAL(28,6))"
+
+
+CONSOLIDATE_HOLDINGS_SQL = f"""
+WITH {STATUS_CTE},
+content AS (SELECT *, nullif(trim(account_cell), '') AS acc FROM st
+            WHERE status NOT IN ('blank', 'header') AND src_file NOT IN (SELECT src_file FROM superseded)),
+filled AS (SELECT *, coalesce(acc, last_value(acc IGNORE NULLS) OVER (PARTITION BY src_file ORDER BY line_no
+             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS account FROM content),
+kept2 AS (SELECT * FROM filled WHERE status IN ('ok', 'no_id')),
+{SIGNED_CTE.format(src='kept2')}, {RATED_CTE},
+n AS (SELECT report_date AS date, broker AS prime, account, src_file, line_no,
+        nullif(trim(sedol_cell), '') AS sedol, nullif(trim(ric_cell), '') AS ric, {ticker_sql('ticker_cell')} AS bb_code,
+        nullif(trim(isin_cell), '') AS isin,
+        CASE upper(trim(product_cell)) WHEN 'PHYSICAL' THEN 'PHYSICAL' WHEN 'PB' THEN 'PHYSICAL' WHEN 'SWAP' THEN 'SWAP'
+             WHEN 'EQS' THEN 'SWAP' WHEN 'SWAP_FF' THEN 'SWAP_FF' END AS on_swap,
+        side AS type, quantity, {number_sql('price_local_cell')} AS net_price_local,
+        {number_sql('price_usd_cell')} AS net_price_usd,
+        {_decimal('notional_local_cell')} AS net_notional_local, {_decimal('notional_usd_cell')} AS net_notional_usd,
+        fx_rate, spread AS ref_spread
+      FROM rated),
+combos AS (SELECT DISTINCT substr(sedol, 1, 6) AS sedol, bb_code, isin FROM n),
+al AS ({SECURITY_ALIASES_SQL}),
+bs AS (SELECT substr(sedol, 1, 6) AS k, first(parent_sedol ORDER BY priority, master_sedol) AS p FROM al
+       WHERE sedol IS NOT NULL GROUP BY 1),
+bt AS (SELECT bb_code AS k, first(parent_sedol ORDER BY priority, master_sedol) AS p FROM al
+       WHERE bb_code IS NOT NULL GROUP BY 1),
+bi AS (SELECT isin AS k, first(sedol_hist_0 ORDER BY sedol) AS p FROM security_master WHERE isin IS NOT NULL GROUP BY 1),
+z AS (SELECT c.*, CASE WHEN c.sedol IS NOT NULL THEN coalesce(bs.p, c.sedol) ELSE coalesce(bt.p, bi.p) END AS z_sedol
+      FROM combos c LEFT JOIN bs ON bs.k = c.sedol LEFT JOIN bt ON bt.k = c.bb_code LEFT JOIN bi ON bi.k = c.isin)
+SELECT row_number() OVER (ORDER BY n.date, n.src_file, n.line_no) AS h_ref, n.date, n.prime, n.account, n.src_file,
+  n.line_no, n.sedol, n.ric, n.bb_code, n.isin, n.on_swap, n.type, n.quantity, n.net_price_local, n.net_price_usd,
+  n.net_notional_local, n.net_notional_usd, n.fx_rate, n.ref_spread, z.z_sedol
+FROM n LEFT JOIN z ON z.sedol IS NOT DISTINCT FROM substr(n.sedol, 1, 6) AND z.bb_code IS NOT DISTINCT FROM n.bb_code
+  AND z.isin IS NOT DISTINCT FROM n.isin
+"""
+
+FINANCING_RATE_HISTORY_SQL = f"""
+WITH wf AS ({WEIGHTED_FINANCING_SQL}),
+ok AS (SELECT * FROM wf WHERE spread IS NOT NULL AND NOT isnan(spread) AND NOT isinf(spread)),
+r AS (SELECT substr(sedol, 1, 6) AS k, first(ric ORDER BY sedol) AS ric FROM security_master GROUP BY 1),
+j AS (SELECT ok.*, r.ric FROM ok JOIN r ON r.k = substr(ok.sedol, 1, 6) WHERE r.ric IS NOT NULL)
+SELECT report_date AS date, broker, ric, side AS type,
+  CASE WHEN sum(abs(quantity)) = 0 THEN NULL ELSE sum(spread * abs(quantity)) / sum(abs(quantity)) END AS spread,
+  broker AS src
+FROM j GROUP BY report_date, broker, ric, side
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from settlekit.plans import (
+    cash,
     exports,
     calendars,
     holdings,
@@ -13,11 +14,13 @@ from settlekit.plans import (
     intake_sql,
     securities,
     securities_sql,
+    streams_sql,
     trades,
     trades_sql,
     valuation,
     valuation_sql,
 )
+from settlekit.streaming import attachments, blotter
 from tests.oracle import assert_same
 
 CASES = [
@@ -74,6 +77,11 @@ CASES = [
     (exports.export_order_load, trades_sql.EXPORT_ORDER_LOAD_SQL),
     (calendars.settlement_dates, trades_sql.SETTLEMENT_DATES_SQL),
     (calendars.settlement_dates_landing, trades_sql.SETTLEMENT_DATES_LANDING_SQL),
+    (holdings.consolidate_holdings, holdings_sql.CONSOLIDATE_HOLDINGS_SQL),
+    (holdings.financing_rate_history, holdings_sql.FINANCING_RATE_HISTORY_SQL),
+    (cash.snapshot_with_retention, streams_sql.SNAPSHOT_WITH_RETENTION_SQL),
+    (blotter.blotter_state_stream, streams_sql.BLOTTER_STATE_STREAM_SQL),
+    (attachments.attachment_landing_stream, streams_sql.ATTACHMENT_LANDING_STREAM_SQL),
 ]
 
 
