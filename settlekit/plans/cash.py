@@ -354,7 +354,8 @@ def _ranked(df: DataFrame, section: str, order: int) -> DataFrame:
 def cash_break_report_from(unwinds: DataFrame, dividends: DataFrame, resets: DataFrame) -> DataFrame:
     """The daily cash break report: ranked unwind breaks, totals, reset interest, dividends."""
     unwind_lines = _ranked(unwinds, "unwind", 1)
-    div_lines = _ranked(dividends.withColumn("trade_date", F.lit(None).cast("date")), "dividend", 4)
+    # Section order: unwinds (1), totals (21-23), reset (30), dividends (40).
+    div_lines = _ranked(dividends.withColumn("trade_date", F.lit(None).cast("date")), "dividend", 40)
     totals = break_totals_from(unwinds)
     labels = F.array(
         F.struct(F.lit("matched").alias("label"), F.col("matched_total").alias("d"), F.lit(1).alias("o")),

@@ -237,3 +237,33 @@ SELECT account, prime, CAST(date_trunc('month', date_settle) AS DATE) AS month,
 FROM cash_tickets WHERE currency = 'USD'
 GROUP BY ALL
 """
+
+
+CASH_BREAK_REPORT_SQL = f"""
+WITH u AS ({RECONCILE_UNWINDS_SQL}),
+d AS ({RECONCILE_DIVIDENDS_SQL}),
+bt AS ({BREAK_TOTALS_SQL}),
+rf AS ({RESET_FINANCING_SQL}),
+keys AS (SELECT prime, settle_date FROM u UNION SELECT prime, settle_date FROM d),
+lines AS (
+  SELECT prime, settle_date, 'unwind' AS section,
+    CAST(row_number() OVER (PARTITION BY prime, settle_date
+         ORDER BY abs(diff) DESC NULLS LAST, bb_code NULLS LAST, trade_date NULLS LAST) AS INT) AS rank,
+    CAST(NULL AS VARCHAR) AS label, bb_code, trade_date, internal_amount, broker_amount, diff, status, 1 AS so FROM u
+  UNION ALL SELECT prime, settle_date, 'total', NULL, 'matched', NULL, NULL, NULL, NULL,
+    CAST(matched_total AS DECIMAL(28,6)), NULL, 21 FROM bt
+  UNION ALL SELECT prime, settle_date, 'total', NULL, 'break', NULL, NULL, NULL, NULL,
+    CAST(break_total AS DECIMAL(28,6)), NULL, 22 FROM bt
+  UNION ALL SELECT prime, settle_date, 'total', NULL, 'all', NULL, NULL, NULL, NULL,
+    CAST(all_total AS DECIMAL(28,6)), NULL, 23 FROM bt
+  UNION ALL SELECT broker, settle_date, 'reset', NULL, month_label, NULL, NULL, NULL, NULL, interest, NULL, 30 FROM rf
+    WHERE EXISTS (SELECT 1 FROM keys k WHERE k.prime IS NOT DISTINCT FROM rf.broker
+                  AND k.settle_date IS NOT DISTINCT FROM rf.settle_date)
+  UNION ALL SELECT prime, settle_date, 'dividend',
+    CAST(row_number() OVER (PARTITION BY prime, settle_date ORDER BY abs(diff) DESC NULLS LAST, bb_code NULLS LAST) AS INT),
+    NULL, bb_code, CAST(NULL AS DATE), internal_amount, broker_amount, diff, status, 40 FROM d)
+SELECT prime, settle_date,
+  CAST(row_number() OVER (PARTITION BY prime, settle_date ORDER BY so, rank NULLS FIRST) AS INT) AS seq,
+  section, rank, label, bb_code, trade_date, internal_amount, broker_amount, diff, status
+FROM lines
+"""

@@ -240,3 +240,24 @@ SELECT report_date AS date, broker, ric, side AS type,
   broker AS src
 FROM j GROUP BY report_date, broker, ric, side
 """
+
+
+RECONCILE_POSITIONS_SQL = f"""
+WITH h AS ({CONSOLIDATE_HOLDINGS_SQL}),
+m6 AS (SELECT substr(sedol, 1, 6) AS k, first(bb_code ORDER BY sedol) AS v FROM security_master GROUP BY 1),
+b AS (SELECT h.date, h.account, h.prime, coalesce(m6.v, h.bb_code) AS ticker, h.quantity
+      FROM h LEFT JOIN m6 ON m6.k = substr(h.sedol, 1, 6)),
+rep AS (SELECT DISTINCT date, prime FROM b),
+i AS (SELECT l.date, l.account, l.prime, l.bb_code AS ticker, l.quantity_adj AS quantity FROM internal_lots l
+      WHERE EXISTS (SELECT 1 FROM rep WHERE rep.date = l.date AND rep.prime = l.prime)),
+g AS (SELECT date, account, prime, ticker, max(on_b) = 1 AS has_b, max(on_i) = 1 AS has_i,
+        coalesce(sum(bq), 0) AS bq, coalesce(sum(iq), 0) AS iq
+      FROM (SELECT date, account, prime, ticker, quantity AS bq, NULL AS iq, 1 AS on_b, 0 AS on_i FROM b
+            UNION ALL SELECT date, account, prime, ticker, NULL, quantity, 0, 1 FROM i) GROUP BY ALL)
+SELECT date, account, prime, ticker,
+  CASE WHEN has_b THEN CAST(bq AS DOUBLE) END AS broker_qty, CASE WHEN has_i THEN CAST(iq AS DOUBLE) END AS internal_qty,
+  CAST((CASE WHEN has_b THEN bq ELSE 0 END) - (CASE WHEN has_i THEN iq ELSE 0 END) AS DOUBLE) AS diff,
+  CASE WHEN NOT has_i THEN 'internal missing' WHEN NOT has_b THEN 'broker missing'
+       WHEN bq <> iq THEN 'break' ELSE 'matched' END AS status
+FROM g
+"""

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from settlekit.plans import (
+    calendars,
     cash,
+    cash_sql,
     exports,
-    calendars,
     holdings,
     holdings_sql,
     intake,
@@ -82,6 +83,8 @@ CASES = [
     (cash.snapshot_with_retention, streams_sql.SNAPSHOT_WITH_RETENTION_SQL),
     (blotter.blotter_state_stream, streams_sql.BLOTTER_STATE_STREAM_SQL),
     (attachments.attachment_landing_stream, streams_sql.ATTACHMENT_LANDING_STREAM_SQL),
+    (cash.cash_break_report, cash_sql.CASH_BREAK_REPORT_SQL),
+    (holdings.reconcile_positions, holdings_sql.RECONCILE_POSITIONS_SQL),
 ]
 
 
