@@ -344,21 +344,13 @@ def normalized_lines(lines: DataFrame) -> DataFrame:
 
 
 def consolidate_holdings_from(lines: DataFrame, master: DataFrame) -> DataFrame:
-    from settlekit.plans.securities import parents_of
+    from settlekit.plans.securities import with_parents
 
-    norm = normalized_lines(lines)
-    combos = norm.select(
-        F.substring("sedol", 1, 6).alias("_s6"), F.col("bb_code").alias("_bb"), F.col("isin").alias("_isin")
-    ).distinct()
-    parents = parents_of(combos, master)
-    joined = norm.join(
-        parents,
-        (F.substring(norm.sedol, 1, 6).eqNullSafe(parents._s6))
-        & norm.bb_code.eqNullSafe(parents._bb)
-        & norm.isin.eqNullSafe(parents._isin),
-        "left",
+    norm = normalized_lines(lines).select(
+        "*", F.substring("sedol", 1, 6).alias("_s6"), F.col("bb_code").alias("_bb"), F.col("isin").alias("_isin")
     )
-    numbered = sequential_ids(joined, ["date", "src_file"], "line_no", "h_ref")
+    resolved = with_parents(norm, master)
+    numbered = sequential_ids(resolved, ["date", "src_file"], "line_no", "h_ref")
     return numbered.select(*HOLDINGS_COLUMNS)
 
 

@@ -60,13 +60,14 @@ def security_aliases(spark: SparkSession, base: str) -> DataFrame:
     return security_aliases_from(Tables(spark, base).security_master)
 
 
-def parents_of(combos: DataFrame, master: DataFrame) -> DataFrame:
-    """Parent security of identifier combinations ``(_s6, _bb, _isin)``.
-
-    By SEDOL (first six characters) when present, an unknown SEDOL standing
-    for itself; by ticker only without SEDOL; then by ISIN. Ties go to the
-    lowest alias priority, then the smallest master SEDOL. Adds ``z_sedol``
-    and ``z_bb_code``.
+def with_parents(df: DataFrame, master: DataFrame) -> DataFrame:
+    """Add ``z_sedol`` and ``z_bb_code`` to rows carrying ``_s6``, ``_bb`` and ``_isin``.
+
+    Parent by SEDOL (first six characters) when present, an unknown SEDOL
+    standing for itself; by ticker only without SEDOL; then by ISIN. Ties go
+    to the lowest alias priority, then the smallest master SEDOL. Every
+    lookup is a unique-key dimension of the (fixed-size) master, so the rows
+    are joined without being shuffled or multiplied.
     """
     aliases = security_aliases_from(master)
     by_sedol = unique_by(
@@ -85,16 +86,19 @@ def parents_of(combos: DataFrame, master: DataFrame) -> DataFrame:
     )
     by_isin = unique_by(master, "isin", "_k", [F.col("sedol_hist_0").alias("p_isin")], "sedol")
     names = unique_by(master, "sedol", "_k", [F.col("bb_code").alias("z_bb_code")], "sedol")
-    df = (
-        combos.join(by_sedol.withColumnRenamed("_k", "_s6"), "_s6", "left")
+    joined = (
+        df.join(by_sedol.withColumnRenamed("_k", "_s6"), "_s6", "left")
         .join(by_ticker.withColumnRenamed("_k", "_bb"), "_bb", "left")
         .join(by_isin.withColumnRenamed("_k", "_isin"), "_isin", "left")
     )
     z = F.when(F.col("_s6").isNotNull(), F.coalesce("p_sedol", "_s6")).otherwise(F.coalesce("p_ticker", "p_isin"))
-    df = df.withColumn("z_sedol", z)
-    return df.join(names.withColumnRenamed("_k", "z_sedol"), "z_sedol", "left").select(
-        "_s6", "_bb", "_isin", "z_sedol", "z_bb_code"
-    )
+    joined = joined.withColumn("z_sedol", z).drop("p_sedol", "p_ticker", "p_isin")
+    return joined.join(names.withColumnRenamed("_k", "z_sedol"), "z_sedol", "left")
+
+
+def parents_of(combos: DataFrame, master: DataFrame) -> DataFrame:
+    """Parent security of identifier combinations ``(_s6, _bb, _isin)``; see :func:`with_parents`."""
+    return with_parents(combos, master).select("_s6", "_bb", "_isin", "z_sedol", "z_bb_code")
 
 
 def reported_combinations(lines: DataFrame) -> DataFrame:
