@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the cash reconciliation jobs return.
+"""Independent SQL statements (DuckDB dialect) stating what the cash reconciliation jobs return.
 
 Each constant is an independent statement of one job's result over the raw
 tables registered as views under their own names. The test suite runs them

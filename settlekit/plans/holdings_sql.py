@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the holdings and identifier-resolution jobs."""
+"""Independent SQL statements (DuckDB dialect) for the holdings and identifier-resolution jobs."""
 
 from __future__ import annotations
 

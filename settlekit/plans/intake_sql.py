@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the report intake jobs.
+"""Independent SQL statements (DuckDB dialect) for the report intake jobs.
 
 Rule matching here is a plain containment test of every rule title in every
 subject (a brute-force statement of the rule), independent of the Spark job's

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the security master, calendar and blotter identifier jobs."""
+"""Independent SQL statements (DuckDB dialect) for the security master, calendar and blotter identifier jobs."""
 
 from __future__ import annotations
 

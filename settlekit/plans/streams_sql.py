@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state the streaming jobs must reach, and the ledger archive."""
+"""Independent SQL statements (DuckDB dialect) for the final state the streaming jobs must reach, and the ledger archive."""
 
 from __future__ import annotations
 

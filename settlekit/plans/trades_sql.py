@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the trade chain: enrichment, allocation, costs, settlement, files.
+"""Independent SQL statements (DuckDB dialect) for the trade chain: enrichment, allocation, costs, settlement, files.
 
 Settlement dates are stated by brute force here: candidate days after the
 trade date are enumerated and open days counted, independent of the Spark

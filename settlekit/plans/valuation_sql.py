@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the month-end valuation jobs."""
+"""Independent SQL statements (DuckDB dialect) for the month-end valuation jobs."""
 
 from __future__ import annotations
 

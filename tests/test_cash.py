@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlekit.plans import cash, cash_sql
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (cash.clean_amounts, cash_sql.CLEAN_AMOUNTS_SQL),

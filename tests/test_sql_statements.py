@@ -22,7 +22,7 @@ from settlekit.plans import (
     valuation_sql,
 )
 from settlekit.streaming import attachments, blotter
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 CASES = [
     (securities.security_aliases, securities_sql.SECURITY_ALIASES_SQL),
