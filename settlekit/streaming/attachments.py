@@ -69,6 +69,6 @@ def attachment_landing_stream(spark: SparkSession, base: str) -> DataFrame:
     inbound = Tables(spark, base).inbound_files
     root = work_dir(spark, "attachment-landing")
     source = f"{root}/arrivals"
-    replay_files(inbound.where(F.col("message_id").isNotNull()), "sent_ts", source)
-    run_attachment_landing(spark, source, inbound.schema, f"{root}/landed", f"{root}/checkpoint", files_per_batch=4)
+    replay_files(inbound.where(F.col("message_id").isNotNull()), "sent_ts", source, unit="quarter")
+    run_attachment_landing(spark, source, inbound.schema, f"{root}/landed", f"{root}/checkpoint", files_per_batch=2)
     return spark.read.parquet(f"{root}/landed").select(*LANDED_COLUMNS)

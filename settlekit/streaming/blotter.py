@@ -72,6 +72,6 @@ def blotter_state_stream(spark: SparkSession, base: str) -> DataFrame:
     blotter = Tables(spark, base).blotter_snapshots
     root = work_dir(spark, "blotter-state")
     source = f"{root}/arrivals"
-    replay_files(blotter, "loaded_ts", source)
-    run_blotter_state(spark, source, blotter.schema, f"{root}/state", f"{root}/checkpoint", files_per_batch=4)
+    replay_files(blotter, "loaded_ts", source, unit="quarter")
+    run_blotter_state(spark, source, blotter.schema, f"{root}/state", f"{root}/checkpoint", files_per_batch=2)
     return spark.read.parquet(f"{root}/state").select(*KEY, "snapshot_ts", *STATE_COLUMNS)

@@ -85,9 +85,9 @@ def refresh_holdings_stream(spark: SparkSession, base: str) -> DataFrame:
     lines = t.position_lines
     root = work_dir(spark, "holdings-refresh")
     source = f"{root}/arrivals"
-    replay_files(lines, "report_date", source)
+    replay_files(lines, "report_date", source, unit="quarter")
     run_holdings_refresh(
         spark, source, lines.schema, t.security_master, f"{root}/raw", f"{root}/holdings", f"{root}/checkpoint",
-        files_per_batch=4,
+        files_per_batch=2,
     )
     return spark.read.parquet(f"{root}/holdings").select(*STREAM_COLUMNS)
