@@ -32,23 +32,23 @@ def build_session(master: str = "local[*]", app: str = "settlekit", extra: dict
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Taken from the session's ``spark.checkpoint.dir``. In local mode, where
-    every task shares one machine, a fresh private folder is created and
-    recorded in the session when the setting is absent. On a cluster the
-    setting is required.
+    Taken from the session's ``spark.checkpoint.dir`` (a setting fixed when
+    the session starts). In local mode, where every task shares one machine,
+    a fresh private folder is registered with the SparkContext when the
+    setting is absent. On a cluster the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root
     master = spark.sparkContext.master
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+    # The setting is fixed at session start; register the folder with the SparkContext instead.
     root = tempfile.mkdtemp(prefix="settlekit-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
