@@ -175,11 +175,12 @@ def fx_per_usd() -> Column:
 
 
 def with_rates(signed: DataFrame) -> DataFrame:
-    return (
-        signed.withColumn("spread", spread_fraction())
-        .withColumn("fx_rate", fx_per_usd())
-        .withColumn("price_usd", F.try_divide(parse_double(F.col("price_local_cell")), F.col("fx_rate")))
-        .withColumn("notional_usd", F.try_divide(parse_double(F.col("notional_local_cell")), F.col("fx_rate")))
+    rated = signed.withColumns({"spread": spread_fraction(), "fx_rate": fx_per_usd()})
+    return rated.withColumns(
+        {
+            "price_usd": F.try_divide(parse_double(F.col("price_local_cell")), F.col("fx_rate")),
+            "notional_usd": F.try_divide(parse_double(F.col("notional_local_cell")), F.col("fx_rate")),
+        }
     )
 
 

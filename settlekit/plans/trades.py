@@ -107,21 +107,18 @@ def with_routing(orders: DataFrame) -> DataFrame:
     n4 = blank_to_null(F.col("emsx_custom_note4"))
     piped = F.coalesce(n2.contains("|"), F.lit(False))
     parts = F.split(n2, r"\|")
-    return (
-        orders.withColumn(
-            "prime_broker",
-            F.when(piped, blank_to_null(F.get(parts, 0))).otherwise(F.coalesce(n2, F.col("emsx_broker"))),
-        )
-        .withColumn(
-            "exec_broker",
-            F.when(piped, blank_to_null(F.get(parts, 1))).otherwise(F.coalesce(n4, F.col("emsx_broker"))),
-        )
-        .withColumn(
-            "side",
-            F.when(piped, side_code(F.get(parts, 2))).otherwise(
+    return orders.withColumns(
+        {
+            "prime_broker": F.when(piped, blank_to_null(F.get(parts, 0))).otherwise(
+                F.coalesce(n2, F.col("emsx_broker"))
+            ),
+            "exec_broker": F.when(piped, blank_to_null(F.get(parts, 1))).otherwise(
+                F.coalesce(n4, F.col("emsx_broker"))
+            ),
+            "side": F.when(piped, side_code(F.get(parts, 2))).otherwise(
                 F.coalesce(side_code(n3), side_code(F.col("emsx_side")))
             ),
-        )
+        }
     )
 
 
@@ -146,15 +143,13 @@ def allocation_requests(orders: DataFrame) -> DataFrame:
     )
     name = F.trim(F.split(F.col("_entry"), ":").getItem(0))
     shares = F.trim(F.get(F.split(F.col("_entry"), ":"), 1))
-    return (
-        exploded.withColumn("position", (F.col("_pos") + 1).cast("int"))
-        .withColumn(
-            "account",
-            F.when(name.startswith(FUND_PREFIX), name).otherwise(F.concat(F.lit(FUND_PREFIX), name)),
-        )
-        .withColumn("requested", shares.try_cast("bigint"))
-        .drop("_pos", "_entry")
-    )
+    return exploded.withColumns(
+        {
+            "position": (F.col("_pos") + 1).cast("int"),
+            "account": F.when(name.startswith(FUND_PREFIX), name).otherwise(F.concat(F.lit(FUND_PREFIX), name)),
+            "requested": shares.try_cast("bigint"),
+        }
+    ).drop("_pos", "_entry")
 
 
 def explode_allocations_from(blotter: DataFrame) -> DataFrame:
@@ -173,15 +168,15 @@ def with_security(orders: DataFrame, master: DataFrame) -> DataFrame:
     dim = master_by_bb_code(master, "sedol", "isin", "sedol_hist_0", "currency", "lot_size", "multiplier")
     df = orders.withColumn("bb_code", country_ticker(F.col("emsx_ticker")))
     df = lookup(df, dim, F.col("bb_code"), "sec")
-    return (
-        df.withColumnRenamed("sec_sedol", "sedol")
-        .withColumnRenamed("sec_isin", "isin")
-        .withColumnRenamed("sec_sedol_hist_0", "z_sedol")
-        .withColumnRenamed("sec_currency", "currency")
-        .withColumnRenamed("sec_lot_size", "lot_size")
-        .withColumn("multiplier", F.coalesce(F.col("sec_multiplier"), F.lit(1.0)))
-        .drop("sec_multiplier")
-    )
+    return df.withColumnsRenamed(
+        {
+            "sec_sedol": "sedol",
+            "sec_isin": "isin",
+            "sec_sedol_hist_0": "z_sedol",
+            "sec_currency": "currency",
+            "sec_lot_size": "lot_size",
+        }
+    ).withColumn("multiplier", F.coalesce(F.col("sec_multiplier"), F.lit(1.0))).drop("sec_multiplier")
 
 
 def enriched(blotter: DataFrame, master: DataFrame, fx_daily: DataFrame) -> DataFrame:
@@ -299,22 +294,21 @@ def trades_with_orders(blotter: DataFrame, master: DataFrame, fx_daily: DataFram
         F.col("_a_status").isNull() | (F.col("_a_status") == OK)
     )
     allocated = F.col("_a_status").isNotNull()
-    principal = F.col("filled") * F.col("emsx_day_avg_price") * F.col("multiplier")
-    trades = (
-        df.withColumn("trade_date", F.col("emsx_date"))
-        .withColumn("position", F.when(allocated, F.col("_a_position")).otherwise(F.lit(1)).cast("int"))
-        .withColumn(
-            "account",
-            F.when(allocated, F.col("_a_account")).otherwise(F.coalesce("emsx_account", "emsx_port_name")),
-        )
-        .withColumn("shares", F.when(allocated, F.col("_a_size")).otherwise(F.col("emsx_amount")).cast("long"))
-        .withColumn("filled", F.when(allocated, F.col("_a_filled")).otherwise(F.col("emsx_day_fill")).cast("long"))
-        .withColumn("swap", F.col("emsx_cfd_flag"))
-        .withColumn("avg_price_local", F.col("emsx_day_avg_price"))
-        .withColumn("principal_local", principal.cast("double"))
-        .withColumn("principal_usd", F.try_divide(F.col("principal_local"), F.col("fx")))
-        .drop("_a_position", "_a_account", "_a_size", "_a_filled", "_a_status")
+    trades = df.withColumns(
+        {
+            "trade_date": F.col("emsx_date"),
+            "position": F.when(allocated, F.col("_a_position")).otherwise(F.lit(1)).cast("int"),
+            "account": F.when(allocated, F.col("_a_account")).otherwise(F.coalesce("emsx_account", "emsx_port_name")),
+            "shares": F.when(allocated, F.col("_a_size")).otherwise(F.col("emsx_amount")).cast("long"),
+            "filled": F.when(allocated, F.col("_a_filled")).otherwise(F.col("emsx_day_fill")).cast("long"),
+            "swap": F.col("emsx_cfd_flag"),
+            "avg_price_local": F.col("emsx_day_avg_price"),
+        }
     )
+    principal = F.col("filled") * F.col("avg_price_local") * F.col("multiplier")
+    trades = trades.withColumns({"principal_local": principal.cast("double")}).withColumn(
+        "principal_usd", F.try_divide(F.col("principal_local"), F.col("fx"))
+    ).drop("_a_position", "_a_account", "_a_size", "_a_filled", "_a_status")
     return materialize(trades)
 
 
