@@ -610,3 +610,25 @@ def snapshot_with_retention(spark: SparkSession, base: str) -> DataFrame:
     from settlekit.session import work_dir
 
     return snapshot_with_retention_from(spark, Tables(spark, base).cash_tickets, work_dir(spark, "ledger-snapshots"))
+
+
+# --- report writers ------------------------------------------------------------------
+
+
+def write_breaks(breaks: DataFrame, path: str) -> None:
+    """Write the break table partitioned by prime and settle date, replacing the partitions present."""
+    (
+        breaks.repartition("prime", "settle_date")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("prime", "settle_date")
+        .parquet(path)
+    )
+
+
+def write_break_reports(report: DataFrame, path: str) -> None:
+    """One CSV report per broker and settle date, lines in ``seq`` order."""
+    from settlekit.operators.sinks import write_partitioned_csv
+
+    columns = [c for c in REPORT_COLUMNS if c not in ("prime", "settle_date")]
+    write_partitioned_csv(report, path, ["prime", "settle_date"], columns, header=True, order=[F.col("seq")])

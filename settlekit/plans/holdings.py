@@ -98,6 +98,13 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return validate_position_lines_from(lines).where(F.col("status") != OK).withColumnRenamed("status", "reason")
 
 
+def write_quarantine(lines: DataFrame, path: str) -> None:
+    """Write rejected lines (file, line, reason) partitioned by report date, replacing the dates present."""
+    from settlekit.operators.sinks import replace_dates
+
+    replace_dates(quarantine(lines), path, "report_date")
+
+
 def current_files(lines: DataFrame) -> DataFrame:
     """Lines of files not superseded by a ``_corrected`` file in the same folder."""
     files = lines.select("src_file").distinct()

@@ -340,14 +340,28 @@ def allocation_rejects(blotter: DataFrame, master: DataFrame) -> DataFrame:
 
 
 def check_allocations(trades: DataFrame) -> DataFrame:
-    """Allocated orders whose accounts do not add up to the order size and fill (empty when all do)."""
+    """Orders whose account rows do not add up to the order's size and fill (empty when all do).
+
+    ``trades`` are rows of :func:`trades_with_orders`, which keep the order's
+    ``emsx_amount`` and ``emsx_day_fill`` on every account row.
+    """
     return (
-        trades.groupBy("emsx_sequence")
-        .agg(F.sum("shares").alias("shares"), F.sum("filled").alias("filled"), F.count(F.lit(1)).alias("rows"))
-        .where(F.col("rows") > 1)
+        trades.groupBy("emsx_date", "emsx_sequence")
+        .agg(
+            F.sum("shares").alias("shares"),
+            F.first("emsx_amount").alias("emsx_amount"),
+            F.sum("filled").alias("filled"),
+            F.first("emsx_day_fill").alias("emsx_day_fill"),
+        )
+        .where((F.col("shares") != F.col("emsx_amount")) | (F.col("filled") != F.col("emsx_day_fill")))
     )
 
 
+def write_rejects(rejects: DataFrame, path: str) -> None:
+    """Append rejected orders (order number and reason) to the quarantine table."""
+    rejects.write.mode("append").parquet(path)
+
+
 def write_trades(trades: DataFrame, path: str) -> None:
     """Write the trades table partitioned by trade date, replacing only the dates present."""
     (

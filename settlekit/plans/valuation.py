@@ -170,8 +170,20 @@ def reconcile_swap_valuations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ranked_report(recon: DataFrame) -> DataFrame:
-    """Rows in report order: signed diff descending, nulls last."""
-    return recon.orderBy(F.col("diff").desc_nulls_last(), F.col("date"), F.col("bb_code"))
+    """Add ``rank`` per valuation date: signed diff descending, nulls last (ties by ticker)."""
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("date").orderBy(F.col("diff").desc_nulls_last(), F.col("bb_code").asc_nulls_last())
+    return recon.withColumn("rank", F.row_number().over(w))
+
+
+def write_valuation_report(recon: DataFrame, path: str) -> None:
+    """One CSV per valuation date, rows ranked by signed difference."""
+    from settlekit.operators.sinks import write_partitioned_csv
+
+    ranked = ranked_report(recon)
+    cols = ["rank", "bb_code", "admin_value", "internal_value", "diff", "comment", "status"]
+    write_partitioned_csv(ranked, path, ["date"], cols, header=True, order=[F.col("rank")])
 
 
 def reconcile_physical_valuations_from(valuations: DataFrame, lots: DataFrame, master: DataFrame) -> DataFrame:

@@ -82,3 +82,28 @@ def test_trade_files_layouts(spark, small, tmp_path):
         assert lines[0].startswith("H|") and lines[-1].startswith("T|")
         assert int(lines[-1].split("|")[1]) == len(lines) - 2
         assert all(len(ln.split("|")) == 39 for ln in lines[1:-1])
+
+
+def test_report_writers_and_checks(spark, medium, tmp_path):
+    from settlekit.plans import cash, holdings, valuation
+
+    t = Tables(spark, medium)
+    breaks = cash.reconcile_unwinds(spark, medium)
+    cash.write_breaks(breaks, str(tmp_path / "breaks"))
+    back = spark.read.parquet(str(tmp_path / "breaks"))
+    assert back.count() == breaks.count() and {"prime", "settle_date"} <= set(back.columns)
+    report = cash.cash_break_report(spark, medium)
+    cash.write_break_reports(report, str(tmp_path / "reports"))
+    assert glob.glob(os.path.join(str(tmp_path / "reports"), "prime=*", "settle_date=*", "*.csv"))
+    recon = valuation.reconcile_swap_valuations(spark, medium)
+    ranked = valuation.ranked_report(recon)
+    first = ranked.where(F.col("rank") == 1).select("date", "diff").collect()
+    best = recon.groupBy("date").agg(F.max("diff").alias("m")).collect()
+    assert {r.date: r.diff for r in first} == {r.date: r.m for r in best if r.m is not None} | {
+        r.date: None for r in best if r.m is None
+    }
+    holdings.write_quarantine(t.position_lines, str(tmp_path / "quarantine"))
+    q = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert q.count() == holdings.quarantine(t.position_lines).count() and q.where("reason = 'ok'").count() == 0
+    trades_df = trades.trades_with_orders(t.blotter_snapshots, t.security_master, t.fx_daily)
+    assert trades.check_allocations(trades_df).count() == 0
