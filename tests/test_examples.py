@@ -205,3 +205,47 @@ def test_margin_summary_reads_the_total_row(spark):
     cells = spark.createDataFrame(rows, "src_file string, sheet string, row_no long, col_no long, value string")
     got = {r.src_file: (r.cash, r.margin) for r in margin_summary(cells).collect()}
     assert got == {"r1.xls": (1200.5, -300.0)}
+
+
+def test_forward_multiplier_lookup(spark):
+    from settlekit.plans.securities import forward_asof
+
+    history = spark.createDataFrame(
+        [("X1", dt.date(2024, 1, 10), 50.0), ("X1", dt.date(2024, 2, 10), 75.0)], "bb_code string, date date, multiplier double"
+    )
+    probes = spark.createDataFrame(
+        [("X1", dt.date(2024, 1, 1)), ("X1", dt.date(2024, 1, 20)), ("X1", dt.date(2024, 3, 1)), ("X2", dt.date(2024, 1, 1))],
+        "bb_code string, date date",
+    )
+    got = {(r.bb_code, r.date): r.multiplier for r in forward_asof(probes, history, "bb_code", "date", "multiplier").collect()}
+    assert got == {
+        ("X1", dt.date(2024, 1, 1)): 50.0, ("X1", dt.date(2024, 1, 20)): 75.0,
+        ("X1", dt.date(2024, 3, 1)): 75.0, ("X2", dt.date(2024, 1, 1)): None,
+    }
+
+
+def test_weighted_financing_and_valuation_rounding(spark):
+    from settlekit.plans.holdings import weighted_financing_of
+    from settlekit.plans.valuation import valuation_status
+
+    rated = spark.createDataFrame([("S1", -100.0, 0.01), ("S1", -300.0, 0.03), ("S2", 5.0, None)], "k string, quantity double, spread double")
+    got = {r.k: (r.quantity, r.spread) for r in weighted_financing_of(rated, ["k"]).collect()}
+    assert got["S1"][0] == -400.0 and abs(got["S1"][1] - 0.025) < 1e-12 and got["S2"] == (5.0, None)
+    admin = spark.createDataFrame([(dt.date(2024, 1, 31), "A", 110.004), (dt.date(2024, 1, 31), "B", 1.0)], "date date, bb_code string, value double")
+    internal = spark.createDataFrame([(dt.date(2024, 1, 31), "A", 100.0), (dt.date(2024, 1, 31), "C", 2.0)], "date date, bb_code string, value double")
+    out = {r.bb_code: (r.diff, r.comment, r.status) for r in valuation_status(admin, internal).collect()}
+    assert out["A"] == (Decimal("10.00"), None, "matched")
+    assert out["B"] == (None, None, "internal missing") and out["C"] == (None, None, "admin missing")
+
+
+def test_recap_classification(spark):
+    from settlekit.plans.intake import classify_recaps
+
+    # made-up recap lines: the first commission of r1 is negative (a recall), r2's is positive
+    lines = spark.createDataFrame(
+        [("r1", 2, "ACC1", -5.0), ("r1", 3, " ", 7.0), ("r2", 2, None, 3.0), ("r2", 3, "ACC2", -1.0)],
+        "src_file string, line_no long, account string, commission double",
+    )
+    got = {(r.src_file, r.line_no): (r.recap_type, r.account) for r in classify_recaps(lines, "DEFAULT").collect()}
+    assert got[("r1", 2)] == ("recall", "ACC1") and got[("r1", 3)] == ("recall", "DEFAULT")
+    assert got[("r2", 2)] == ("market", "DEFAULT") and got[("r2", 3)] == ("market", "ACC2")
