@@ -7,14 +7,10 @@ overwrite replaces exactly the partitions present in the batch).
 
 from __future__ import annotations
 
-import os
-import shutil
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from settlekit.session import local_path
 
 
 def align_to(df: DataFrame, schema: StructType) -> DataFrame:
@@ -119,11 +115,16 @@ class SnapshotArchive:
         expired = dates[: max(len(dates) - self.keep, 0)]
         for d in expired:
             if d in self._written:
-                part = os.path.join(local_path(self.path), f"snapshot_date={d.isoformat()}")
-                shutil.rmtree(part, ignore_errors=True)
+                self._delete(f"{self.path.rstrip('/')}/snapshot_date={d.isoformat()}")
                 self._written.discard(d)
         return expired
 
+    def _delete(self, path: str) -> None:
+        """Delete one partition folder through the Hadoop file system (local disk, HDFS or object store)."""
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
     def save(self, rows: DataFrame, date_col: str) -> object:
         """Save ``rows`` as one snapshot labelled with their greatest ``date_col``.
 
