@@ -124,3 +124,8 @@ def settlement_rejects(settled: DataFrame) -> DataFrame:
     return settled.where(F.col("lag").isNull()).select(
         "emsx_date", "country_exchange", F.lit("unknown settlement country").alias("reason")
     )
+
+
+def settlement_rejects_query(spark: SparkSession, base: str) -> DataFrame:
+    """Trade date and country pairs traded in a country with no settlement convention."""
+    return settlement_rejects(settlement_dates(spark, base))

@@ -413,6 +413,11 @@ def balance_view(report: DataFrame) -> DataFrame:
     )
 
 
+def cash_balance_view(spark: SparkSession, base: str) -> DataFrame:
+    """The break report's flat view: one line per unwind or dividend break line with both amounts."""
+    return balance_view(cash_break_report(spark, base))
+
+
 def cashflow_detail_from(tickets: DataFrame, cashflows: DataFrame, master: DataFrame) -> DataFrame:
     """Rows behind each unwind that is not matched: internal tickets and broker lines."""
     resolved = resolved_cashflows(cashflows, master)

@@ -98,6 +98,11 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return validate_position_lines_from(lines).where(F.col("status") != OK).withColumnRenamed("status", "reason")
 
 
+def position_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    """Position lines that are not loaded, with file, line and reason."""
+    return quarantine(Tables(spark, base).position_lines)
+
+
 def write_quarantine(lines: DataFrame, path: str) -> None:
     """Write rejected lines (file, line, reason) partitioned by report date, replacing the dates present."""
     from settlekit.operators.sinks import replace_dates

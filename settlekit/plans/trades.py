@@ -339,6 +339,12 @@ def allocation_rejects(blotter: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def allocation_rejects_query(spark: SparkSession, base: str) -> DataFrame:
+    """Orders whose allocation is rejected (unparsed request or overfill), for the quarantine table."""
+    t = Tables(spark, base)
+    return allocation_rejects(t.blotter_snapshots, t.security_master)
+
+
 def check_allocations(trades: DataFrame) -> DataFrame:
     """Orders whose account rows do not add up to the order's size and fill (empty when all do).
 

@@ -272,3 +272,12 @@ def holdings_concentration_from(lots: DataFrame) -> DataFrame:
 
 def holdings_concentration(spark: SparkSession, base: str) -> DataFrame:
     return holdings_concentration_from(Tables(spark, base).internal_lots)
+
+
+def unmapped_admin_securities(spark: SparkSession, base: str) -> DataFrame:
+    """Administrator swap and listed-equity ids that map to no ticker, with row count and value."""
+    t = Tables(spark, base)
+    swaps = admin_swaps(t.admin_valuations, t.security_master)
+    equities = admin_equities(t.admin_valuations, t.security_master)
+    cols = ["valuation_date", "asset_type", "investment", "bb_code", "final_value"]
+    return unmapped_admin(swaps.select(*cols).unionByName(equities.select(*cols)))
