@@ -12,9 +12,8 @@ of their union; linked documents, directly or through others, form a group.
    sketches concentrates around the similarity of the sets.
 3. Bands of the sketch are bucket keys. Every class is compared with the
    first of each of its buckets, and the links found join classes to groups.
-4. Buckets that still hold several groups are compared in blocks, by sketch.
-   Only pairs of different groups whose sketches are near the limit are passed on.
-5. All candidate pairs are confirmed on their full sets.
+4. Buckets that still hold several groups are compared in blocks: first by sketch, to find the rows
+   with a possible partner in another group, then those rows by their full sets. Only links are passed on, not pairs.
 
 The number of values in a band is the largest with which a pair at the limit is missed
 with a chance under ``MISS``.
@@ -34,10 +33,11 @@ from settlekit.llm.words import NOT_SPACE, find_words, hash_sequences, hash_word
 
 BINS = 192
 MISS = 1e-6
-#: Rows of a bucket that are compared with each other in one step of a task.
-BLOCK = 2048
+#: Rows of a bucket, and elements of their sets, that a task holds at a time for each side of a comparison.
+BLOCK_ROWS, BLOCK_ELEMENTS = 2048, 4_000_000
 #: Standard deviations that the estimate of a linked pair may lie below the limit.
 MARGIN = 5.0
+_BLOCK = ("bucket", "left", "right")
 _EMPTY = np.iinfo(np.uint64).max
 
 
@@ -121,44 +121,71 @@ def _sets(words: int):
     return run
 
 
-def _close_pairs(similarity: float):
-    """Pairs of one bucket block whose sketches could belong to linked sets of different groups.
+def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
+    """How many elements each of ``others`` has in common with ``one``; all are sorted and not empty."""
+    joined = np.concatenate(others)
+    found = one[np.minimum(np.searchsorted(one, joined), len(one) - 1)] == joined
+    return np.add.reduceat(found, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
 
-    The task's rows come sorted by block, so a block's rows follow each other.
+
+def _compare_blocks(similarity: float, rows_of_band: int, exact: bool):
+    """Compare the rows of each bucket block, which follow each other in the task.
+
+    A pair counts if its groups differ, its sketches could belong to linked sets, and this bucket's band is the first that both
+    share. Without ``exact``, the rows with such a partner are returned. With it, the pairs are confirmed on their full sets;
+    a link joins two groups at once, so a block has fewer links than rows.
     """
     least = similarity - MARGIN * (similarity * (1 - similarity) / BINS) ** 0.5
+    percent = round(similarity * 100)
 
-    def of_block(rows: pa.Table) -> pa.RecordBatch:
-        ids = rows.column("set_id").combine_chunks()
+    def of_block(rows: pa.Table) -> list[pa.RecordBatch]:
         _, group = np.unique(np.array(rows.column("root").to_pylist(), dtype=object), return_inverse=True)
-        side = rows.column("side").to_numpy()
+        side, band = rows.column("side").to_numpy(), rows.column("band")[0].as_py()
         values = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype="<u2").reshape(-1, BINS)
+        sets = [np.asarray(x.values) for x in rows.column("elements")] if exact else []
         right = np.flatnonzero(side != 1)
-        first, second = [], []
-        for i in np.flatnonzero(side != 2):
+        partnered = np.zeros(len(side), dtype=bool)
+        links: list[tuple[int, int]] = []
+        for i in np.flatnonzero(side != 2).tolist():
             other = right[(group[right] != group[i]) & ((side[right] == 2) | (right > i))]
-            close = other[(values[other] == values[i]).mean(axis=1) >= least]
-            first += [i] * len(close)
-            second += close.tolist()
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(x, type=pa.int64())) for x in (first, second)], names=["a", "b"])
+            equal = values[other] == values[i]
+            close = equal.mean(axis=1) >= least
+            earlier = equal[:, : band * rows_of_band].reshape(len(other), band, rows_of_band).all(axis=2).any(axis=1)
+            other = other[close & ~earlier]
+            if not len(other):
+                continue
+            if not exact:
+                partnered[i] = partnered[other] = True
+                continue
+            n = _shared(sets[i], [sets[j] for j in other])
+            total = len(sets[i]) + np.array([len(sets[j]) for j in other])
+            for j in other[100 * n >= percent * (total - n)].tolist():
+                if group[i] != group[j]:
+                    links.append((i, j))
+                    group[group == group[j]] = group[i]
+        if not exact:
+            return rows.filter(pa.array(partnered)).combine_chunks().to_batches()
+        ids = rows.column("set_id").combine_chunks()
+        pairs = [ids.take(pa.array(x, type=pa.int64())) for x in ([i for i, _ in links], [j for _, j in links])]
+        return [pa.RecordBatch.from_arrays(pairs, names=["a", "b"])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
         current = None
         for batch in batches:
-            keys = np.stack([batch.column(c).to_numpy() for c in ("bucket", "left", "right")], axis=1)
+            keys = np.stack([batch.column(c).to_numpy() for c in _BLOCK], axis=1)
             cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
             for start, end in zip(cuts, cuts[1:]):
                 if start == end:
                     continue
                 key = keys[start].tolist()
                 if held and key != current:
-                    yield of_block(pa.Table.from_batches(held))
+                    yield from of_block(pa.Table.from_batches(held))
                     held = []
                 current = key
                 held.append(batch.slice(start, end - start))
         if held:
-            yield of_block(pa.Table.from_batches(held))
+            yield from of_block(pa.Table.from_batches(held))
 
     return run
 
@@ -194,13 +221,14 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
     classes = stored(
         signed.where("set_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("first_id"), F.min("row_id").alias("row_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
+        .agg(F.min("doc_id").alias("first_id"), F.min("row_id").alias("row_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")),
         "classes",
     )
 
-    entries = classes.select("set_id", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("set_id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    entries = stored(entries.join(buckets, "bucket").select("bucket", "set_id", "first", "n"), "buckets")
+    entries = classes.select("set_id", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+    size = F.greatest(F.ceil(F.count("*") / BLOCK_ROWS), F.ceil(F.sum("n_shingles") / BLOCK_ELEMENTS)).alias("blocks")
+    buckets = entries.groupBy("bucket").agg(F.min("set_id").alias("first"), F.count("*").alias("n"), size).where("n > 1")
+    entries = stored(entries.join(buckets, "bucket").select("bucket", "band", "set_id", "first", "blocks"), "buckets")
     sources = classes.join(entries.select("set_id"), "set_id", "left_semi").select("row_id")
     sets = stored(texts.join(sources, "row_id", "left_semi").select("text").mapInArrow(_sets(words), "set_id binary, elements array<long>"), "word-sets")
 
@@ -210,11 +238,9 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
 
     labelled = entries.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
     mixed = labelled.groupBy("bucket").agg((F.min("root") != F.max("root")).alias("mixed")).where("mixed").select("bucket")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("long")
     own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
     spread = (
         labelled.join(mixed, "bucket")
-        .withColumn("blocks", blocks)
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .select(
@@ -222,16 +248,19 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
             F.least("own", "other").alias("left"),
             F.greatest("own", "other").alias("right"),
             F.when(F.col("own") == F.col("other"), 0).when(F.col("own") < F.col("other"), 1).otherwise(2).alias("side"),
+            "band",
             "set_id",
             "root",
         )
         .join(classes.select("set_id", "sketch"), "set_id")
-        .repartition("bucket", "left", "right")
-        .sortWithinPartitions("bucket", "left", "right")
     )
-    rest = spread.select("bucket", "left", "right", "side", "set_id", "root", "sketch").mapInArrow(_close_pairs(similarity), "a binary, b binary")
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = links.union(_confirmed(rest, sets, similarity))
+    kinds = "bucket long, left long, right long, side int, band int, set_id binary, root binary, sketch binary"
+    together = lambda df: df.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK)
+    columns = [c.split()[0] for c in kinds.split(", ")]
+    close = stored(together(spread.select(columns)).mapInArrow(_compare_blocks(similarity, rows, exact=False), kinds), "close-rows")
+    close = close.join(sets.dropDuplicates(["set_id"]), "set_id").select(*columns, "elements")
+    found = together(close).mapInArrow(_compare_blocks(similarity, rows, exact=True), "a binary, b binary")
+    links = links.union(found)
     roots = connected_components(links)
 
     named = classes.select("set_id", "first_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
