@@ -32,9 +32,11 @@ def allocate_sizes(requests: DataFrame, order_key: str = "emsx_sequence") -> Dat
         .withColumn("_total", F.sum("requested").over(order))
         .withColumn("_bad", F.max(F.col("requested").isNull().cast("int")).over(order) == 1)
     )
-    scaled = F.floor(
-        (F.col("requested").cast("decimal(38,0)") * F.col("amount"))
-        / (F.col("_total").cast("decimal(38,0)") * F.col("_lot"))
+    # ``div`` divides whole decimals exactly; ``/`` rounds the quotient first.
+    scaled = F.call_function(
+        "div",
+        F.col("requested").cast("decimal(38,0)") * F.col("amount"),
+        F.col("_total").cast("decimal(38,0)") * F.col("_lot"),
     ).cast("long") * F.col("_lot")
     df = df.withColumn(
         "_size",
@@ -76,9 +78,10 @@ def allocate_fill(sized: DataFrame, order_key: str = "emsx_sequence") -> DataFra
         .withColumn("_bad", F.max(F.col("size").isNull().cast("int")).over(order) == 1)
     )
     rejected = F.col("_bad") | (F.col("fill") > F.col("_total"))
-    base = F.floor(
-        (F.col("size").cast("decimal(38,0)") * F.col("fill"))
-        / (F.col("_total").cast("decimal(38,0)") * F.col("_lot"))
+    base = F.call_function(
+        "div",
+        F.col("size").cast("decimal(38,0)") * F.col("fill"),
+        F.col("_total").cast("decimal(38,0)") * F.col("_lot"),
     ).cast("long") * F.col("_lot")
     df = df.withColumn(
         "_base",

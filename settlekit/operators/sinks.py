@@ -151,11 +151,15 @@ class SnapshotArchive:
 def write_partitioned_csv(
     df: DataFrame, path: str, by: list[str], columns: list[str], header: bool = True, order: list[Column] | None = None
 ) -> None:
-    """One CSV per value of ``by`` (as ``by=value`` folders), columns in the given order."""
-    out = df.select(*by, *columns).repartition(*by)
+    """One CSV per value of ``by`` (as ``by=value`` folders), with exactly ``columns`` in their order.
+
+    A column of both lists stays in the file; its folders are made from a copy named ``file_<column>``.
+    """
+    folders = [f"file_{c}" if c in columns else c for c in by]
+    out = df.withColumns({k: F.col(c) for k, c in zip(folders, by)}).repartition(*folders)
     if order:
-        out = out.sortWithinPartitions(*order)
-    out.write.mode("overwrite").option("header", str(header).lower()).partitionBy(*by).csv(path)
+        out = out.sortWithinPartitions(*folders, *order)
+    out.select(*folders, *columns).write.mode("overwrite").option("header", str(header).lower()).partitionBy(*folders).csv(path)
 
 
 def envelope_lines(body: DataFrame, key: list[str], header: Column, trailer: Column, sep: str = "|") -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from settlekit.functions.codes import settlement_country, settlement_lag
 from settlekit.functions.identifiers import blank_to_null, map_lookup
+from settlekit.operators.lookup import lookup, master_by_bb_code
 from settlekit.operators.sinks import envelope_lines, write_partitioned_csv, write_text_files
 from settlekit.plans.calendars import settlement_dates_for
 from settlekit.plans.trades import trades_with_orders, with_costs, with_order_numbers
@@ -44,6 +45,49 @@ def with_settlement(trades: DataFrame, holidays: DataFrame) -> DataFrame:
     return trades.join(dates, ["trade_date", "country_exchange"], "left")
 
 
+def _prime_group(c: Column) -> Column:
+    """Prime brokers under one name: both GS entities, and the others without their ``-PT`` desks."""
+    return F.when(c.isin("GSI", "GSCO"), F.lit("GS")).otherwise(F.regexp_replace(c, r"^(BOAML|CS|UBS|JPM|MS)-PT$", "$1"))
+
+
+def with_confirmed_settlement(trades: DataFrame, tickets: DataFrame, master: DataFrame) -> DataFrame:
+    """Let a settlement date that is already booked with the prime broker replace the computed one.
+
+    ``trades`` carry the computed ``settle_date``. Adds ``computed_date`` and ``confirmed_date``: the
+    earliest settle date of the ledger's opening trades of that day, prime and parent security, for any account.
+    """
+    parents = master_by_bb_code(master, "sedol_hist_0")
+    booked = lookup(tickets.where(F.col("event") == "open trade"), parents, F.col("bb_code"), "_t")
+    key = ["trade_date", "_prime", "_parent"]
+    booked = (
+        booked.select(
+            F.col("date_trade_entry").alias("trade_date"),
+            _prime_group(F.col("prime")).alias("_prime"),
+            F.col("_t_sedol_hist_0").alias("_parent"),
+            "date_settle",
+        )
+        .groupBy(*key)
+        .agg(F.min("date_settle").alias("confirmed_date"))
+    )
+    keyed = lookup(trades, parents, F.col("bb_code"), "_t").withColumnRenamed("_t_sedol_hist_0", "_parent")
+    return (
+        keyed.withColumn("_prime", _prime_group(F.col("prime_broker")))
+        .join(booked, key, "left")
+        .withColumn("computed_date", F.col("settle_date"))
+        .withColumn("settle_date", F.coalesce("confirmed_date", "computed_date"))
+        .drop("_prime", "_parent")
+    )
+
+
+def confirmed_settlement(spark: SparkSession, base: str) -> DataFrame:
+    """Settlement date of every filled trade: the one booked with the prime broker, else the computed one."""
+    t = Tables(spark, base)
+    filled = with_settlement(_trades(t).where(F.col("filled") > 0), t.holidays)
+    return with_confirmed_settlement(filled, t.cash_tickets, t.security_master).select(
+        "trade_date", "emsx_sequence", "position", "computed_date", "confirmed_date", "settle_date"
+    )
+
+
 def trader(c: Column) -> Column:
     """Trader code: the fourth field of a piped routing note."""
     return blank_to_null(F.get(F.split(c, r"\|"), 3))
@@ -155,7 +199,7 @@ def export_order_load(spark: SparkSession, base: str) -> DataFrame:
 def write_order_load(rows: DataFrame, path: str) -> None:
     """One headerless CSV per trade date and account, columns in layout order."""
     write_partitioned_csv(
-        rows, path, ["trade_date", "account"], [c for c in ORDER_LOAD_COLUMNS if c != "account"] + ["account"],
+        rows, path, ["trade_date", "account"], ORDER_LOAD_COLUMNS,
         header=False, order=[F.col("emsx_sequence"), F.col("position")],
     )
 
@@ -199,12 +243,13 @@ def booking_rows(trades: DataFrame, fees: DataFrame, holidays: DataFrame) -> Dat
 def export_booking_files(spark: SparkSession, base: str) -> DataFrame:
     """The day's fills per account in the 21-column booking layout."""
     t = Tables(spark, base)
-    return booking_rows(_trades(t), t.fee_schedule, t.holidays).select(*BOOKING_COLUMNS, "emsx_sequence", "position")
+    rows = with_confirmed_settlement(booking_rows(_trades(t), t.fee_schedule, t.holidays), t.cash_tickets, t.security_master)
+    return rows.select(*BOOKING_COLUMNS, "emsx_sequence", "position")
 
 
 def write_booking_files(rows: DataFrame, path: str) -> None:
     write_partitioned_csv(
-        rows, path, ["trade_date", "account"], [c for c in BOOKING_COLUMNS if c not in ("trade_date", "account")],
+        rows, path, ["trade_date", "account"], BOOKING_COLUMNS,
         header=True, order=[F.col("emsx_sequence"), F.col("position")],
     )
 
@@ -353,10 +398,12 @@ def fund_trades_from(rows: DataFrame, fund: str | None = None, tickets: DataFram
     if tickets is not None:
         fills = fills.unionByName(tickets, allowMissingColumns=True)
     w = Window.partitionBy("trade_date", "account").orderBy("type", "_order", "_position")
-    return fills.withColumn(
-        "ticket_id",
-        F.concat(F.date_format("trade_date", "yyyyMMdd"), F.lpad(F.row_number().over(w).cast("string"), 3, "0")),
-    ).drop("_order", "_position")
+    # Three digits at least; a day with more tickets gets longer numbers.
+    number = F.row_number().over(w)
+    padded = F.when(number < 1000, F.lpad(number.cast("string"), 3, "0")).otherwise(number.cast("string"))
+    return fills.withColumn("ticket_id", F.concat(F.date_format("trade_date", "yyyyMMdd"), padded)).drop(
+        "_order", "_position"
+    )
 
 
 def export_fund_trades(spark: SparkSession, base: str) -> DataFrame:

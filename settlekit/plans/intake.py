@@ -165,31 +165,39 @@ def land(spark: SparkSession, chosen: DataFrame, landed_path: str) -> DataFrame:
     return new
 
 
-def latest_report_file_from(inbound: DataFrame) -> DataFrame:
-    """Per weekday, broker and kind: the newest, then largest matching file, or ``missing``."""
-    files = (
-        inbound.dropDuplicates()
+def _report_files(inbound: DataFrame) -> DataFrame:
+    """Received files with the day and broker of their folder; a file seen twice counts once."""
+    return (
+        inbound.select("file_id", "folder", "file_name", "modified_ts", "size_bytes")
+        .dropDuplicates(["file_id"])
         .withColumn("report_date", folder_day(F.col("folder")))
         .withColumn("broker", F.substring_index(F.col("folder"), "/", -1))
     )
-    matched = files.withColumn(
-        "kind",
-        F.explode(
-            F.filter(
-                F.array(*[F.lit(k) for k in KINDS]),
-                lambda k: F.col("file_name").contains(F.concat(F.lit("_"), k, F.lit("_"))),
-            )
-        ),
-    ).where(~F.lower(F.col("file_name")).endswith(".pdf"))
-    best = matched.groupBy("report_date", "broker", "kind").agg(
-        F.max(F.struct("modified_ts", "size_bytes", "file_id", "file_name")).alias("b")
+
+
+def _of_kind(files: DataFrame) -> DataFrame:
+    """Files once per kind of report that their name matches, PDFs left out."""
+    kinds = F.filter(
+        F.array(*[F.lit(k) for k in KINDS]), lambda k: F.col("file_name").contains(F.concat(F.lit("_"), k, F.lit("_")))
     )
+    return files.withColumn("kind", F.explode(kinds)).where(~F.lower(F.col("file_name")).endswith(".pdf"))
+
+
+def _expected_reports(files: DataFrame) -> DataFrame:
+    """Every weekday of the files' span with every broker and kind."""
     span = files.agg(F.min("report_date").alias("lo"), F.max("report_date").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("report_date")).where(is_weekday(F.col("report_date")))
-    expected = days.select(
-        "report_date", F.explode(F.array(*[F.lit(b) for b in BROKERS])).alias("broker")
-    ).select("report_date", "broker", F.explode(F.array(*[F.lit(k) for k in KINDS])).alias("kind"))
-    return expected.join(best, ["report_date", "broker", "kind"], "left").select(
+    brokers = days.select("report_date", F.explode(F.array(*[F.lit(b) for b in BROKERS])).alias("broker"))
+    return brokers.select("report_date", "broker", F.explode(F.array(*[F.lit(k) for k in KINDS])).alias("kind"))
+
+
+def latest_report_file_from(inbound: DataFrame) -> DataFrame:
+    """Per weekday, broker and kind: the newest, then largest matching file, or ``missing``."""
+    files = _report_files(inbound)
+    best = _of_kind(files).groupBy("report_date", "broker", "kind").agg(
+        F.max(F.struct("modified_ts", "size_bytes", "file_id", "file_name")).alias("b")
+    )
+    return _expected_reports(files).join(best, ["report_date", "broker", "kind"], "left").select(
         "report_date",
         "broker",
         "kind",
@@ -199,6 +207,36 @@ def latest_report_file_from(inbound: DataFrame) -> DataFrame:
     )
 
 
+def preferred_report_from(inbound: DataFrame) -> DataFrame:
+    """Per weekday, broker and kind: the file to load.
+
+    An early run beats a regular one, then the last name wins. Only without any file of the day
+    does the weekday before count.
+    """
+    files = _report_files(inbound)
+    key = ["report_date", "broker", "kind"]
+    early = F.lower(F.col("file_name")).contains("earlyrun")
+    best = _of_kind(files).groupBy(*key).agg(F.max(F.struct(early.alias("early"), "file_name", "file_id")).alias("b"))
+    monday = F.dayofweek("report_date") == 2
+    expected = _expected_reports(files).withColumn("_before", F.date_sub("report_date", F.when(monday, 3).otherwise(1)))
+    earlier = best.select(F.col("report_date").alias("_before"), "broker", "kind", F.col("b").alias("p"))
+    found = F.coalesce("b", "p")
+    return (
+        expected.join(best, key, "left")
+        .join(earlier, ["_before", "broker", "kind"], "left")
+        .select(
+            *key,
+            found.getField("file_id").alias("file_id"),
+            found.getField("file_name").alias("file_name"),
+            F.when(found.isNotNull(), F.col("b").isNull()).alias("previous_day"),
+        )
+    )
+
+
+def preferred_report(spark: SparkSession, base: str) -> DataFrame:
+    return preferred_report_from(Tables(spark, base).inbound_files)
+
+
 def latest_report_file(spark: SparkSession, base: str) -> DataFrame:
     return latest_report_file_from(Tables(spark, base).inbound_files)
 
@@ -258,3 +296,26 @@ def classify_recaps(recap_lines: DataFrame, default_account: str) -> DataFrame:
         )
         .drop("_first")
     )
+
+
+# Account of recap lines that name none.
+DEFAULT_RECAP_ACCOUNT = "KTF_MST"
+
+
+def recap_lines(cells: DataFrame) -> DataFrame:
+    """Lines of trade recap workbooks (account, ticker, quantity, commission) from their cells."""
+    sheet = cells.where(F.col("src_file").contains("_trade_recap_") & (F.col("sheet") == "Trades")).dropDuplicates()
+    labels = sheet.where("row_no = 1").select("src_file", "col_no", F.lower(F.trim("value")).alias("label"))
+    named = sheet.where("row_no > 1").join(labels, ["src_file", "col_no"])
+    value = lambda label: F.max(F.when(F.col("label") == label, F.col("value")))
+    return named.groupBy("src_file", F.col("row_no").alias("line_no")).agg(
+        value("account").alias("account"),
+        value("ticker").alias("ticker"),
+        value("quantity").try_cast("double").alias("quantity"),
+        value("commission").try_cast("double").alias("commission"),
+    )
+
+
+def classified_recaps(spark: SparkSession, base: str) -> DataFrame:
+    """Every line of the brokers' trade recaps, told apart as recalls or market trades."""
+    return classify_recaps(recap_lines(Tables(spark, base).report_cells), DEFAULT_RECAP_ACCOUNT)

@@ -252,19 +252,14 @@ def month_ends_of_years(years: list[int]) -> list:
     return [dt.date(y, m, calendar.monthrange(y, m)[1]) for y in sorted(years) for m in range(1, 13)]
 
 
-def security_master_asof_from(master: DataFrame, changes: DataFrame) -> DataFrame:
-    """The master as it stood at each month end of the years in the change log.
+def security_master_asof_from(master: DataFrame, changes: DataFrame, years: list[int]) -> DataFrame:
+    """The master as it stood at each month end of ``years``.
 
     Each change row is spread over the few month ends before it (an
     explode), then the earliest later change per field wins; master rows are
     spread over the month ends the same way, so nothing is cross-joined.
     """
-    years = [r[0] for r in changes.select(F.year("date")).distinct().collect() if r[0] is not None]
     ends = month_ends_of_years(years)
-    if not ends:
-        return master.select(
-            F.lit(None).cast("date").alias("asof_date"), F.col("sedol").alias("current_sedol"), *CHANGE_FIELDS
-        ).limit(0)
     ends_col = F.array(*[F.lit(d) for d in ends])
     ch = changes.dropDuplicates().withColumn("asof_date", F.explode(F.filter(ends_col, lambda a: a < F.col("date"))))
     rewinds = ch.groupBy(F.col("sedol").alias("current_sedol"), "asof_date").agg(
@@ -283,7 +278,8 @@ def security_master_asof_from(master: DataFrame, changes: DataFrame) -> DataFram
 
 def security_master_asof(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return security_master_asof_from(t.security_master, t.security_changes)
+    years = [r[0] for r in t.fx_daily.select(F.year("date")).distinct().collect()]  # the years that rates were published for
+    return security_master_asof_from(t.security_master, t.security_changes, years)
 
 
 def fx_rates_long(spark: SparkSession, base: str) -> DataFrame:

@@ -1,10 +1,10 @@
 """Land mail attachments exactly once per landing key while mail is polled repeatedly.
 
-Repeated sightings of the same attachment are dropped by the streaming
-de-duplication operator inside a bounded event-time window (state is purged
-behind the watermark). Each micro-batch then keeps the first arrival per
-landing key, the smallest (sent time, file id), and appends only keys not
-yet in the landing catalog, so restarts and re-polls never land a key twice.
+Each micro-batch keeps the first arrival per landing key, the smallest (sent
+time, file id), and appends only keys not yet in the landing catalog, so
+restarts and re-polls never land a key twice. A landing key belongs to one folder
+day and the catalog is partitioned by it: a batch reads only the days it
+touches, however old they are, so late mail is landed too.
 """
 
 from __future__ import annotations
@@ -18,8 +18,8 @@ from settlekit.sources.replay import replay_files
 from settlekit.sources.tables import Tables
 
 LANDED_COLUMNS = ["landing_key", "file_id", "sent_ts"]
-# How long a repeated sighting of one attachment is remembered by the stream.
-DEDUP_WINDOW = "7 days"
+# The folder day is text; left to itself Spark would read the folder names as numbers.
+LANDED_SCHEMA = "landing_key string, file_id long, sent_ts timestamp_ntz, batch_id long, folder_day string"
 
 
 def first_arrivals(att: DataFrame) -> DataFrame:
@@ -30,15 +30,18 @@ def first_arrivals(att: DataFrame) -> DataFrame:
 
 def _land(spark: SparkSession, landed_path: str):
     def land(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_arrivals(batch)
+        firsts = first_arrivals(batch).withColumn("folder_day", F.substring("landing_key", 1, 8))
+        days = [r.folder_day for r in firsts.select("folder_day").distinct().collect()]
         try:
-            done = spark.read.parquet(landed_path).select("landing_key")
+            landed = spark.read.schema(LANDED_SCHEMA).parquet(landed_path)
+            done = landed.where(F.col("folder_day").isin(days)).select("landing_key")
             firsts = firsts.join(done, "landing_key", "left_anti")
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
         firsts = firsts.checkpoint(eager=True)
-        firsts.select(*LANDED_COLUMNS, F.lit(batch_id).alias("batch_id")).write.mode("append").parquet(landed_path)
+        rows = firsts.select(*LANDED_COLUMNS, F.lit(batch_id).alias("batch_id"), "folder_day")
+        rows.write.mode("append").partitionBy("folder_day").parquet(landed_path)
 
     return land
 
@@ -50,13 +53,8 @@ def run_attachment_landing(
     checkpoint_root(spark)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     att = with_keys(eligibility(stream.where(F.col("message_id").isNotNull()))).where("eligible")
-    deduped = (
-        att.withColumn("_event_ts", F.col("sent_ts").cast("timestamp"))
-        .withWatermark("_event_ts", DEDUP_WINDOW)
-        .dropDuplicatesWithinWatermark(["file_id", "landing_key", "sent_ts"])
-    )
     query = (
-        deduped.writeStream.foreachBatch(_land(spark, landed_path))
+        att.writeStream.foreachBatch(_land(spark, landed_path))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()

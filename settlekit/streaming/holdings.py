@@ -33,8 +33,9 @@ STREAM_COLUMNS = [
     "ref_spread",
     "z_sedol",
 ]
-# Row ids are the date's day number times this, plus the row's number in its rebuild.
-_DAY_STRIDE = 1_000_000_000
+# Row ids are the date's day number times this, plus the row's number in its rebuild. No rebuild
+# holds 2^46 rows, and day numbers below 2^17 still fit a 64-bit id.
+_DAY_STRIDE = 1 << 46
 
 
 def _rebuild(spark: SparkSession, master: DataFrame, raw_path: str, holdings_path: str):
