@@ -70,7 +70,7 @@ def test_trade_files_layouts(spark, small, tmp_path):
     rows = exports.export_order_load(spark, small)
     out = str(tmp_path / "order_load")
     exports.write_order_load(rows, out)
-    files = glob.glob(os.path.join(out, "file_trade_date=*", "file_account=*", "*.csv"))
+    files = glob.glob(os.path.join(out, "trade_date=*", "file_account=*", "*.csv"))
     assert files
     first = dict(zip(exports.ORDER_LOAD_COLUMNS, open(files[0]).readline().rstrip("\n").split(","), strict=True))
     assert first["order_type"] == "MKT" and f"file_account={first['account']}" in files[0]  # no header, stated order
