@@ -41,7 +41,7 @@ class TextEncoder:
         cut = [(_WORD_START.split(t) if _DOUBLE_SPACE.search(t) else t.split(" ")) if t else [""] for t in texts]
         if len(self._ids) > KEPT_PIECES:
             self._ids = {}
-        new = list({piece for pieces in cut for piece in pieces[1:]} - self._ids.keys())
+        new = list({piece for pieces in cut for piece in pieces[1:] if piece not in self._ids})
         self._ids.update(zip(new, self._encode([" " + piece for piece in new])))
         first = self._encode([pieces[0] for pieces in cut])
         return [a + b"".join(map(self._ids.__getitem__, pieces[1:])) + self._end for a, pieces in zip(first, cut)]

@@ -73,7 +73,7 @@ class TokenCounter:
         if len(self._counts) > KEPT_WORDS:
             self._counts = {}
         words, known = text.split(" "), self._counts
-        for word in set(words) - known.keys():
+        for word in {w for w in words if w not in known}:
             known[word] = self._count_word(SPACE + word)
         return sum(map(known.__getitem__, words))
 
