@@ -3,9 +3,8 @@
 The blotter holds complete copies of the order book taken many times a day.
 An order's end-of-day state is its row in the last copy taken strictly
 before its market's cutoff. That selection is solved on distinct snapshot
-times (a small date-level summary), then equi-joined back to the blotter, so
-the largest table is scanned once, filtered at the scan, and never
-range-joined. Per-order work (routing, allocation) is row-local or uses
+times (a small date-level summary from one narrow pass), then equi-joined back
+to the blotter, which is read in the columns a job needs and never range-joined. Per-order work (routing, allocation) is row-local or uses
 windows partitioned by the order number; reference data (security master,
 fee schedule, FX) joins through unique-key lookups that adaptive execution
 broadcasts when they are small.
@@ -28,35 +27,47 @@ from settlekit.sources.tables import Tables
 FUND_PREFIX = "KTF_"
 # Time of day before which the last snapshot of a day is archived.
 ARCHIVE_BEFORE = "18:30:00"
+# Blotter columns that choose the snapshot of a market day and one row per order in it.
+SELECTION_COLUMNS = ["emsx_date", "emsx_sequence", "emsx_exchange", "msg_sub_type", "snapshot_ts", "loaded_ts", "emsx_day_fill"]
+ROUTING_COLUMNS = ["emsx_custom_note2", "emsx_custom_note3", "emsx_custom_note4", "emsx_broker", "emsx_side"]
+REQUEST_COLUMNS = ["emsx_custom_note1", "emsx_account"]
+SIZING_COLUMNS = [*REQUEST_COLUMNS, "emsx_ticker", "emsx_amount"]
 
 
 # --- order selection -------------------------------------------------------------
 
 
-def cutoff_orders(blotter: DataFrame) -> DataFrame:
+def cutoff_orders(blotter: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Blotter order rows (sub-type O) of the last snapshot strictly before each market's cutoff.
 
     Adds ``country_exchange`` and ``market_group``; one row per order (see
-    :func:`one_row_per_order`).
+    :func:`one_row_per_order`). With ``columns``, only these and the ones that
+    the selection needs are read from the blotter and shuffled.
     """
-    orders = (
-        blotter.where(F.col("msg_sub_type") == "O")
-        .withColumn("country_exchange", exchange_country(F.col("emsx_exchange")))
-        .withColumn("market_group", market_group(F.col("country_exchange")))
-        .where(F.col("market_group").isNotNull())
+    if columns is not None:
+        wanted = {*SELECTION_COLUMNS, *columns}
+        blotter = blotter.select(*[c for c in blotter.columns if c in wanted])
+    is_order = F.coalesce(F.col("msg_sub_type") == "O", F.lit(False))
+    # One narrow pass finds every snapshot time and market day; a few rows per day and snapshot are left.
+    seen = materialize(
+        blotter.select(
+            "emsx_date", "snapshot_ts", F.when(is_order, market_group(exchange_country(F.col("emsx_exchange")))).alias("market_group")
+        ).distinct()
     )
     groups = (
-        orders.select("emsx_date", "market_group")
+        seen.where(F.col("market_group").isNotNull())
+        .select("emsx_date", "market_group")
         .distinct()
         .withColumn("_cutoff", cutoff_ts(F.col("emsx_date"), F.col("market_group")))
     )
-    snapshots = blotter.select("snapshot_ts").distinct()
-    chosen = asof_dates(groups, "_cutoff", snapshots, "snapshot_ts", strict=True)
+    chosen = asof_dates(groups, "_cutoff", seen, "snapshot_ts", strict=True)
     picks = groups.join(chosen, "_cutoff").select(
         "emsx_date", "market_group", F.col("asof_snapshot_ts").alias("snapshot_ts")
     )
-    rows = orders.join(picks, ["emsx_date", "market_group", "snapshot_ts"], "inner")
-    return materialize(one_row_per_order(rows))
+    orders = blotter.where(is_order).withColumn("country_exchange", exchange_country(F.col("emsx_exchange")))
+    orders = orders.withColumn("market_group", market_group(F.col("country_exchange")))
+    # One pick per calendar day and market group, however large the blotter is: safe to broadcast.
+    return one_row_per_order(orders.join(F.broadcast(picks), ["emsx_date", "market_group", "snapshot_ts"]))
 
 
 def one_row_per_order(rows: DataFrame) -> DataFrame:
@@ -64,7 +75,8 @@ def one_row_per_order(rows: DataFrame) -> DataFrame:
 
     A snapshot copy can land twice (rows equal but for ``loaded_ts``) and a
     few copies disagree; the latest landed copy wins, then the larger
-    cumulative fill (fills never fall), then the whole row as a total order.
+    cumulative fill (fills never fall), then the other columns of ``rows`` in
+    their order.
     """
     key = ["emsx_date", "emsx_sequence"]
     derived = ["country_exchange", "market_group"]
@@ -76,7 +88,7 @@ def one_row_per_order(rows: DataFrame) -> DataFrame:
 
 
 def snapshot_at_cutoff_from(blotter: DataFrame) -> DataFrame:
-    return cutoff_orders(blotter).select(
+    return cutoff_orders(blotter, ["emsx_status", "emsx_amount", "emsx_day_avg_price"]).select(
         "emsx_date",
         "market_group",
         "snapshot_ts",
@@ -123,7 +135,7 @@ def with_routing(orders: DataFrame) -> DataFrame:
 
 
 def decode_routing_notes_from(blotter: DataFrame) -> DataFrame:
-    return with_routing(cutoff_orders(blotter)).select("emsx_sequence", "prime_broker", "exec_broker", "side")
+    return with_routing(cutoff_orders(blotter, ROUTING_COLUMNS)).select("emsx_sequence", "prime_broker", "exec_broker", "side")
 
 
 def decode_routing_notes(spark: SparkSession, base: str) -> DataFrame:
@@ -153,7 +165,7 @@ def allocation_requests(orders: DataFrame) -> DataFrame:
 
 
 def explode_allocations_from(blotter: DataFrame) -> DataFrame:
-    return allocation_requests(cutoff_orders(blotter)).select("emsx_sequence", "position", "account", "requested")
+    return allocation_requests(cutoff_orders(blotter, REQUEST_COLUMNS)).select("emsx_sequence", "position", "account", "requested")
 
 
 def explode_allocations(spark: SparkSession, base: str) -> DataFrame:
@@ -179,9 +191,9 @@ def with_security(orders: DataFrame, master: DataFrame) -> DataFrame:
     ).withColumn("multiplier", F.coalesce(F.col("sec_multiplier"), F.lit(1.0))).drop("sec_multiplier")
 
 
-def enriched(blotter: DataFrame, master: DataFrame, fx_daily: DataFrame) -> DataFrame:
+def enriched(orders: DataFrame, master: DataFrame, fx_daily: DataFrame) -> DataFrame:
     """Cutoff orders, cancelled ones dropped, with reference data and FX."""
-    orders = cutoff_orders(blotter).where(F.col("emsx_status") != "CANCEL")
+    orders = orders.where(F.col("emsx_status") != "CANCEL")
     return fx_on(with_security(orders, master), "emsx_date", F.col("currency"), fx_daily)
 
 
@@ -201,7 +213,7 @@ ENRICHED_COLUMNS = [
 
 
 def enrich_orders_from(blotter: DataFrame, master: DataFrame, fx_daily: DataFrame) -> DataFrame:
-    return enriched(blotter, master, fx_daily).select(*ENRICHED_COLUMNS)
+    return enriched(cutoff_orders(blotter, ["emsx_status", "emsx_ticker"]), master, fx_daily).select(*ENRICHED_COLUMNS)
 
 
 def enrich_orders(spark: SparkSession, base: str) -> DataFrame:
@@ -232,7 +244,7 @@ def order_allocations(orders: DataFrame) -> DataFrame:
 
 
 def allocate_order_sizes_from(blotter: DataFrame, master: DataFrame) -> DataFrame:
-    orders = with_security(cutoff_orders(blotter), master)
+    orders = with_security(cutoff_orders(blotter, SIZING_COLUMNS), master)
     req = allocation_requests(orders).select(
         "emsx_sequence",
         "position",
@@ -250,7 +262,7 @@ def allocate_order_sizes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def allocate_fills_from(blotter: DataFrame, master: DataFrame) -> DataFrame:
-    orders = with_security(cutoff_orders(blotter), master)
+    orders = with_security(cutoff_orders(blotter, SIZING_COLUMNS), master)
     return order_allocations(orders).select("emsx_sequence", "position", "account", "size", "filled", "status")
 
 
@@ -281,7 +293,8 @@ TRADE_COLUMNS = [
 
 def trades_with_orders(blotter: DataFrame, master: DataFrame, fx_daily: DataFrame) -> DataFrame:
     """Allocated trades with every order column kept (for exports)."""
-    orders = with_routing(enriched(blotter, master, fx_daily))
+    # Stored once, as the allocation and the trades both read them.
+    orders = with_routing(enriched(materialize(cutoff_orders(blotter)), master, fx_daily))
     alloc = order_allocations(orders).select(
         "emsx_sequence",
         F.col("position").alias("_a_position"),
@@ -323,7 +336,7 @@ def allocate_trades(spark: SparkSession, base: str) -> DataFrame:
 
 def allocation_rejects(blotter: DataFrame, master: DataFrame) -> DataFrame:
     """Orders whose allocation is rejected, with the reason, for the quarantine table."""
-    orders = with_security(cutoff_orders(blotter).where(F.col("emsx_status") != "CANCEL"), master)
+    orders = with_security(cutoff_orders(blotter, ["emsx_status", *SIZING_COLUMNS]).where(F.col("emsx_status") != "CANCEL"), master)
     alloc = order_allocations(orders)
     return (
         alloc.groupBy("emsx_sequence")
@@ -505,7 +518,7 @@ def daily_trade_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def broker_fill_rates_from(blotter: DataFrame) -> DataFrame:
     """Per executing broker and day: orders, ordered and filled shares, fill rate, unfilled orders."""
-    orders = with_routing(cutoff_orders(blotter))
+    orders = with_routing(cutoff_orders(blotter, ["emsx_amount", *ROUTING_COLUMNS]))
     ordered = F.sum("emsx_amount")
     filled = F.sum("emsx_day_fill")
     return orders.groupBy("emsx_date", "exec_broker").agg(

@@ -39,3 +39,8 @@ def test_allocated_trades_are_checkpointed(spark, small):
     # lineage is cut at the allocated trades: later jobs read the checkpoint, not the blotter again
     plan = _plan(trades.allocate_trades(spark, small))
     assert "blotter_snapshots" not in plan and "ExistingRDD" in plan
+
+
+def test_fill_rates_read_the_columns_they_need(spark, small):
+    plan = _plan(trades.broker_fill_rates(spark, small))
+    assert "emsx_amount" in plan and "emsx_notes" not in plan and "emsx_custom_note1" not in plan
