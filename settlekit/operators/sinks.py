@@ -50,9 +50,9 @@ def append_aligned(spark: SparkSession, df: DataFrame, path: str, schema: Struct
 
 
 def replace_dates(df: DataFrame, path: str, date_col: str) -> None:
-    """Write ``df`` partitioned by ``date_col``, replacing exactly the dates it contains."""
+    """Write ``df`` partitioned by ``date_col``, replacing exactly the dates it contains; large dates go to several tasks."""
     (
-        df.repartition(date_col)
+        df.hint("rebalance", date_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(date_col)

@@ -375,7 +375,7 @@ def consolidate_holdings(spark: SparkSession, base: str) -> DataFrame:
 def write_holdings(holdings: DataFrame, path: str) -> None:
     """Write holdings partitioned by date, replacing exactly the dates present in ``holdings``."""
     (
-        holdings.repartition("date")
+        holdings.hint("rebalance", "date")
         .sortWithinPartitions("src_file", "line_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

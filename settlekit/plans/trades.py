@@ -384,7 +384,7 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 def write_trades(trades: DataFrame, path: str) -> None:
     """Write the trades table partitioned by trade date, replacing only the dates present."""
     (
-        trades.repartition("trade_date")
+        trades.hint("rebalance", "trade_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("trade_date")
@@ -587,7 +587,7 @@ def append_eod_archive(spark: SparkSession, blotter: DataFrame, archive_path: st
     days = picks.count()
     if days:
         rows = blotter.join(picks, "snapshot_ts", "inner")
-        rows.repartition("snapshot_day").write.mode("append").partitionBy("snapshot_day").parquet(archive_path)
+        rows.hint("rebalance", "snapshot_day").write.mode("append").partitionBy("snapshot_day").parquet(archive_path)
     return days
 
 
