@@ -19,8 +19,9 @@ from settlekit.llm.words import hash_sequences
 
 BUCKETS = 1 << 15
 LENGTHS = (1, 2, 3)
-#: At most about this many labelled documents are learned from, chosen by a hash of their text.
+#: Of each language at most about this many labelled documents are learned from, chosen by a hash of their id and text.
 TRAINING_DOCS = 20_000
+_DRAWS = 1 << 30
 UNKNOWN = "und"
 
 
@@ -49,14 +50,22 @@ def letter_runs(text: str | None) -> np.ndarray:
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of the rows where both are present.
+    """Learn from ``text`` and ``lang`` of the rows where both are present; a ``doc_id`` only helps to choose among equal texts.
 
-    An empty table gives a model without languages, which knows no text.
+    Every language with letters in its texts is learned, however rare it is. An empty table gives a model without languages, which
+    knows no text.
     """
-    rows = labelled.select(F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang")).dropna()
-    shares = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    key = [F.col(c) for c in ("doc_id", "text") if c in labelled.columns]
+    rows = labelled.select(
+        F.col("text").cast("string").alias("text"), F.col("lang").cast("string").alias("lang"), F.pmod(F.xxhash64(*key), F.lit(_DRAWS)).alias("draw")
+    ).dropna()
+    found = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw").alias("first")).collect()
+    shares = {r.lang: r.n for r in found}
     total = sum(shares.values())
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, TRAINING_DOCS / max(1, total))))
+    # The first draw is always in, so that no language is left out by chance.
+    last = [(r.lang, max(r.first, int(_DRAWS * min(1.0, TRAINING_DOCS / r.n)) - 1)) for r in found]
+    last = labelled.sparkSession.createDataFrame(last, "lang string, last long")  # one row per language
+    chosen = rows.join(F.broadcast(last), "lang").where("draw <= last").select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
@@ -69,7 +78,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), type=pa.string()), pa.array(used), pa.array(n[used])], names=["lang", "bucket", "n"])
 
     counted = chosen.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
-    languages = sorted(shares)
+    languages = sorted(set(counted["lang"]))
     table = np.ones((BUCKETS, len(languages)))
     table[counted["bucket"].to_numpy(dtype=np.int64), np.searchsorted(languages, counted["lang"].to_numpy(dtype=str))] += counted["n"].to_numpy(dtype=np.int64)
     prior = np.log([shares[x] / total for x in languages])

@@ -7,6 +7,7 @@ import os
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
@@ -128,6 +129,18 @@ def test_languages_of_odd_rows(spark, docs, no_docs, rows):
     assert {r.lang_pred for r in identify_languages(docs, train_language_model(labelled.limit(0))).collect()} == {UNKNOWN}
 
 
+def test_rare_languages_are_learned_beside_frequent_ones(spark, monkeypatch):
+    monkeypatch.setattr("settlekit.llm.language.TRAINING_DOCS", 20)
+    # Made-up texts: one language has 4000 documents, the other five.
+    rows = [(i, f"the cat and the dog number {'abcdefghij'[i % 10]}", "en") for i in range(4000)] + [(9000 + i, "kissa ja koira istuvat yhdessä", "fi") for i in range(5)]
+    model = train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["en", "fi"]
+    assert np.ptp(model.weights, axis=0).min() > 1
+    assert np.allclose(np.exp(model.prior), [4000 / 4005, 5 / 4005])
+    texts = spark.createDataFrame([(1, "koira ja kissa"), (2, "the dog and the cat")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(texts, model).collect()} == {1: "fi", 2: "en"}
+
+
 def test_token_counts_equal_the_unigram_tokenizer(docs, no_docs, rows, tokenizers):
     path = f"{tokenizers}/piece_bpe_32k.model"
     vocabulary = read_vocabulary(path)
