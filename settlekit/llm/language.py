@@ -2,6 +2,9 @@
 
 Letters are lower-cased and everything else between them counts as one space. The model is one log
 probability per bucket and language; a text's score for a language is their sum.
+
+The score tells known languages from each other. Whether a text is in its best language at all shows in its
+fit, the mean log probability of its letter runs: labelled documents teach how low that may be, for short texts and long ones.
 """
 
 from __future__ import annotations
@@ -22,6 +25,10 @@ LENGTHS = (1, 2, 3)
 #: Of each language at most about this many labelled documents are learned from, chosen by a hash of their id and text.
 TRAINING_DOCS = 20_000
 _DRAWS = 1 << 30
+#: Numbers of letter runs at which a text counts as longer; the last is where long texts begin.
+SIZES = (16, 64, 256, 1024)
+#: Characters of the starts of documents that stand for short texts.
+STARTS = (4, 12, 50, 200)
 UNKNOWN = "und"
 
 
@@ -31,6 +38,8 @@ class LanguageModel(NamedTuple):
     weights: np.ndarray
     #: Log share of each language in the labelled documents.
     prior: np.ndarray
+    #: Lowest fit of a text in the language, one row per size and one column per language; None if not learned.
+    limits: np.ndarray | None = None
 
 
 @lru_cache(maxsize=1)
@@ -49,11 +58,48 @@ def letter_runs(text: str | None) -> np.ndarray:
     return np.concatenate([(hash_sequences(codes, n) & np.uint64(BUCKETS - 1)).astype(np.int64) for n in LENGTHS])
 
 
-def train_language_model(labelled: DataFrame) -> LanguageModel:
+def _fit_limits(chosen: DataFrame, languages: list[str], table: np.ndarray) -> np.ndarray:
+    """Learn the lowest fit per size and language from documents, each judged by the counts of all others.
+
+    The limit lies twice as far below the median as the lowest hundredth of the documents begins, so a few wrong labels
+    do not move it. Short texts may fit as badly as short documents or as the starts of others.
+    A text that equal chances for all buckets explain better fits no language.
+    """
+    shared = chosen.sparkSession.sparkContext.broadcast((table, table.sum(axis=0)))  # buckets x languages numbers
+    column = {lang: i for i, lang in enumerate(languages)}
+    any_short = -1
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, totals = shared.value
+        for part in slices(batches):
+            found = []
+            for text, lang in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()):
+                runs = letter_runs(text)
+                if not len(runs):
+                    continue
+                i, own = column[lang], np.bincount(runs, minlength=BUCKETS)
+                for piece in (runs, *(letter_runs(text[:n]) for n in STARTS if n < len(text))):
+                    if len(piece):
+                        size = int(np.searchsorted(SIZES, len(piece), side="right"))
+                        known = np.maximum(counts[piece, i] - own[piece], 1)
+                        found.append((i, any_short if piece is runs and size < len(SIZES) else size, float(np.log(known / (totals[i] - len(runs))).mean())))
+            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*found) if found else [()] * 3, (pa.int32(), pa.int32(), pa.float64()))], names=["lang", "size", "fit"])
+
+    fits = chosen.mapInArrow(fit, "lang int, size int, fit double").groupBy("lang", "size").agg(F.percentile_approx("fit", [0.01, 0.5]).alias("q"))
+    learned = {(r.size, r.lang): 2 * r.q[0] - r.q[1] for r in fits.collect()}
+    limits = np.full((len(SIZES) + 1, len(languages)), -np.log(BUCKETS))
+    for i in range(len(languages)):
+        for size in range(len(SIZES) + 1):
+            low = [learned[k] for k in ((size, i), (any_short, i)) if k in learned and (k[0] == size or size < len(SIZES))]
+            limits[size, i] = max(min(low, default=limits[max(size - 1, 0), i]), -np.log(BUCKETS))
+    return limits
+
+
+def train_language_model(labelled: DataFrame, limits: bool = True) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of the rows where both are present; a ``doc_id`` only helps to choose among equal texts.
 
     Every language with letters in its texts is learned, however rare it is. An empty table gives a model without languages, which
-    knows no text.
+    knows no text. ``limits`` are needed to drop unknown languages only and take a second pass over the chosen documents.
     """
     key = [F.col(c) for c in ("doc_id", "text") if c in labelled.columns]
     rows = labelled.select(
@@ -82,7 +128,7 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     table = np.ones((BUCKETS, len(languages)))
     table[counted["bucket"].to_numpy(dtype=np.int64), np.searchsorted(languages, counted["lang"].to_numpy(dtype=str))] += counted["n"].to_numpy(dtype=np.int64)
     prior = np.log([shares[x] / total for x in languages])
-    return LanguageModel(languages, np.log(table / table.sum(axis=0)) if languages else table, prior)
+    return LanguageModel(languages, np.log(table / table.sum(axis=0)) if languages else table, prior, _fit_limits(chosen, languages, table) if limits else None)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -95,7 +141,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)  # buckets x languages numbers
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, weights, prior = shared.value
+        languages, weights, prior, _ = shared.value
         for part in slices(batches):
             found = []
             for text in part.column("text").to_pylist():
@@ -115,7 +161,25 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
-def drop_unknown_languages(docs: DataFrame, model: LanguageModel, least: float = 0.5) -> DataFrame:
-    """``docs`` whose language the model knows with at least this score; all columns stay, and so do rows with a null ``doc_id``."""
-    rejected = identify_languages(docs, model).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least)).select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti")
+def drop_unknown_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` with letters whose text fits its best language in ``model``; all columns stay.
+
+    Every row is judged by its own text, whatever its ``doc_id``. A short text that could be in several known languages stays.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # buckets x languages numbers
+
+    @F.arrow_udf("boolean")
+    def fits(texts: pa.Array) -> pa.Array:
+        languages, weights, prior, limits = shared.value
+        found = []
+        for text in texts:
+            runs = letter_runs(text.as_py())
+            if not len(runs) or not languages:
+                found.append(False)
+                continue
+            score = weights[runs].sum(axis=0)
+            best = int((score + prior).argmax())
+            found.append(bool(score[best] / len(runs) >= limits[np.searchsorted(SIZES, len(runs), side="right"), best]))
+        return pa.array(found, type=pa.bool_())
+
+    return docs.where(fits(F.col("text").cast("string")))

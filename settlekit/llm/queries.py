@@ -69,7 +69,7 @@ def is_held_out(doc_id: Column) -> Column:
 def languages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learned from two thirds of them."""
     docs = read_table(spark, folder, "documents")
-    model = language.train_language_model(docs.where(~is_held_out(F.col("doc_id"))))
+    model = language.train_language_model(docs.where(~is_held_out(F.col("doc_id"))), limits=False)
     return language.identify_languages(docs, model).select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
 
 

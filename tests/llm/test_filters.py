@@ -141,6 +141,16 @@ def test_rare_languages_are_learned_beside_frequent_ones(spark, monkeypatch):
     assert {r.doc_id: r.lang_pred for r in identify_languages(texts, model).collect()} == {1: "fi", 2: "en"}
 
 
+def test_documents_in_languages_without_labels_are_dropped(spark, medium):
+    docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text", "lang")
+    # Sentences written for this test, in languages that no label names, and short texts in known ones.
+    foreign = ["Все люди рождаются свободными и равными в своём достоинстве. " * 8, "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. " * 8, "Привет"]
+    rows = [(-1 - i, text, None) for i, text in enumerate(foreign)] + [(-11, "The.", None), (-12, "Der die und.", None), (None, foreign[0], None)]
+    kept = drop_unknown_languages(docs.union(spark.createDataFrame(rows, docs.schema)), train_language_model(docs)).select("doc_id").collect()
+    assert {r.doc_id for r in kept if r.doc_id is None or r.doc_id < 0} == {-11, -12}
+    assert len(kept) - 2 >= 0.995 * docs.count()
+
+
 def test_token_counts_equal_the_unigram_tokenizer(docs, no_docs, rows, tokenizers):
     path = f"{tokenizers}/piece_bpe_32k.model"
     vocabulary = read_vocabulary(path)
