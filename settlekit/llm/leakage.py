@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from settlekit.llm.tables import slices
+from settlekit.llm.tables import ROW_KEY, keyed, slices
 from settlekit.llm.words import ALPHANUMERIC, find_words, hash_sequences, hash_words
 
 PART_BYTES = 2 * 1024 * 1024
@@ -137,6 +137,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
 
 
 def drop_leaked_documents(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` that repeat no window of the benchmark; all columns stay, and so do rows with a null ``doc_id``."""
-    leaked = find_benchmark_passages(docs, benchmark, window).where(F.size("spans") > 0).select("doc_id").distinct()
-    return docs.join(leaked, "doc_id", "left_anti")
+    """``docs`` that repeat no window of the benchmark; all columns stay. Rows are judged one by one, whatever their ``doc_id``."""
+    rows = keyed(docs)
+    found = find_benchmark_passages(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), benchmark, window)
+    leaked = found.where(F.size("spans") > 0).select(F.col("doc_id").alias(ROW_KEY))
+    return rows.join(leaked, ROW_KEY, "left_anti").select(docs.columns)

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from settlekit.llm.components import connected_components
-from settlekit.llm.tables import slices, stored
+from settlekit.llm.tables import ROW_KEY, keyed, slices, stored
 from settlekit.llm.words import NOT_SPACE, find_words, hash_sequences, hash_words, mix
 
 BINS = 192
@@ -272,6 +272,13 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
 
 
 def drop_near_copies(docs: DataFrame, words: int = 5, similarity: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that are near copies of one with a smaller ``doc_id``; all columns stay."""
-    dropped = near_copy_groups(docs, words, similarity).where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """One row of ``docs`` for each group of near copies, that with the smallest ``doc_id``; all columns stay.
+
+    A null ``doc_id`` stays only in a group without others. Rows that repeat a ``doc_id`` are judged by their own texts.
+    """
+    rows = keyed(docs)
+    groups = near_copy_groups(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), words, similarity)
+    groups = groups.select(F.col("doc_id").alias(ROW_KEY), "component_id").join(rows.select(ROW_KEY, F.col("doc_id").cast("long").alias("doc_id")), ROW_KEY)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW_KEY)).alias("first")
+    stay = groups.groupBy("component_id").agg(first).select(F.col(f"first.{ROW_KEY}").alias(ROW_KEY))
+    return rows.join(stay, ROW_KEY, "left_semi").select(docs.columns)

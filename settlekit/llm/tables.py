@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, functions as F
 
 from settlekit.session import work_dir
 
 #: Rows that one step of a Python task holds as Python objects at a time.
 SLICE_ROWS = 256
+#: Column that tells rows apart whose ids are null or repeated.
+ROW_KEY = "_row_key"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,6 +26,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed(df: DataFrame) -> DataFrame:
+    """``df`` with a number of its own for every row in ``ROW_KEY``, stored so that later reads see the same numbers."""
+    return stored(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
+
+
 def slices(batches: Iterable[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
     """The batches cut into pieces of at most ``rows`` rows, so that memory follows the piece, not the batch."""
     for batch in batches:

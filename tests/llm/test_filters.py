@@ -15,6 +15,7 @@ from settlekit.llm import queries, sql
 from settlekit.llm.exact_copies import drop_exact_copies, exact_copy_groups
 from settlekit.llm.language import UNKNOWN, drop_unknown_languages, identify_languages, train_language_model
 from settlekit.llm.leakage import drop_leaked_documents, find_benchmark_passages
+from settlekit.llm.near_copies import drop_near_copies
 from settlekit.llm.token_counts import TokenCounter, count_tokens, read_vocabulary
 from settlekit.llm.url_filter import Rule, judge_urls, is_listed, listed_keys
 from tests.sql_check import assert_same
@@ -102,12 +103,23 @@ def test_benchmark_passages(spark, docs, no_docs, rows, monkeypatch, window, par
         expected[doc_id, len(w), len(hit), tuple(sorted(found))] += 1
     got = find_benchmark_passages(docs, benchmark, window).collect()
     assert Counter((r.doc_id, r.n_words, sum(b - a for a, b in r.spans), tuple(r["items"])) for r in got) == expected
-    leaked = {k[0] for k in expected if k[2]}
-    assert {r.doc_id for r in drop_leaked_documents(docs, benchmark, window).collect()} - {None} == {r[0] for r in rows} - leaked - {None}
+    clean = Counter(k[0] for k in expected.elements() if not k[2])
+    assert Counter(r.doc_id for r in drop_leaked_documents(docs, benchmark, window).collect()) == clean
     assert find_benchmark_passages(no_docs, benchmark).count() == 0
     assert {len(r.spans) for r in find_benchmark_passages(docs, benchmark.limit(0)).collect()} == {0}
 
 
+def test_rows_with_repeated_or_no_ids_are_dropped_by_their_own_text(spark):
+    # Made-up texts; two documents share the id 1.
+    a, b, leak = "one two three four five six seven", "red green blue black white brown grey", "a secret line of the test set"
+    docs = spark.createDataFrame([(1, a), (2, a), (0, b), (1, b), (None, b), (None, leak), (3, leak), (3, "clean")], "doc_id long, text string")
+    once = {(1, a), (0, b), (3, leak), (3, "clean")}
+    for kept in (drop_exact_copies(docs), drop_near_copies(docs)):
+        assert Counter(map(tuple, kept.collect())) == Counter(once)
+    benchmark = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    assert Counter(map(tuple, drop_leaked_documents(docs, benchmark).collect())) == Counter([(1, a), (2, a), (0, b), (1, b), (None, b), (3, "clean")])
+
+
 def test_languages_on_held_out_documents(spark, medium):
     got = queries.languages_of_documents(spark, medium)
     truth = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "lang")
