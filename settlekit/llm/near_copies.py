@@ -128,7 +128,7 @@ def _shared(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
     return np.add.reduceat(found, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
 
 
-def _compare_blocks(similarity: float, rows_of_band: int, exact: bool):
+def _compare_blocks(similarity: float, exact: bool):
     """Compare the rows of each bucket block, which follow each other in the task.
 
     A pair counts if its groups differ, its sketches could belong to linked sets, and this bucket's band is the first that both
@@ -142,16 +142,15 @@ def _compare_blocks(similarity: float, rows_of_band: int, exact: bool):
         _, group = np.unique(np.array(rows.column("root").to_pylist(), dtype=object), return_inverse=True)
         side, band = rows.column("side").to_numpy(), rows.column("band")[0].as_py()
         values = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype="<u2").reshape(-1, BINS)
+        keys = np.array(rows.column("bands").to_pylist(), dtype=np.int64)[:, :band]
         sets = [np.asarray(x.values) for x in rows.column("elements")] if exact else []
         right = np.flatnonzero(side != 1)
         partnered = np.zeros(len(side), dtype=bool)
         links: list[tuple[int, int]] = []
         for i in np.flatnonzero(side != 2).tolist():
             other = right[(group[right] != group[i]) & ((side[right] == 2) | (right > i))]
-            equal = values[other] == values[i]
-            close = equal.mean(axis=1) >= least
-            earlier = equal[:, : band * rows_of_band].reshape(len(other), band, rows_of_band).all(axis=2).any(axis=1)
-            other = other[close & ~earlier]
+            other = other[(values[other] == values[i]).mean(axis=1) >= least]
+            other = other[~(keys[other] == keys[i]).any(axis=1)]
             if not len(other):
                 continue
             if not exact:
@@ -252,14 +251,14 @@ def near_copy_groups(docs: DataFrame, words: int = 5, similarity: float = 0.8) -
             "set_id",
             "root",
         )
-        .join(classes.select("set_id", "sketch"), "set_id")
+        .join(classes.select("set_id", "sketch", "bands"), "set_id")
     )
-    kinds = "bucket long, left long, right long, side int, band int, set_id binary, root binary, sketch binary"
+    kinds = "bucket long, left long, right long, side int, band int, set_id binary, root binary, sketch binary, bands array<long>"
     together = lambda df: df.repartition(*_BLOCK).sortWithinPartitions(*_BLOCK)
     columns = [c.split()[0] for c in kinds.split(", ")]
-    close = stored(together(spread.select(columns)).mapInArrow(_compare_blocks(similarity, rows, exact=False), kinds), "close-rows")
+    close = stored(together(spread.select(columns)).mapInArrow(_compare_blocks(similarity, exact=False), kinds), "close-rows")
     close = close.join(sets.dropDuplicates(["set_id"]), "set_id").select(*columns, "elements")
-    found = together(close).mapInArrow(_compare_blocks(similarity, rows, exact=True), "a binary, b binary")
+    found = together(close).mapInArrow(_compare_blocks(similarity, exact=True), "a binary, b binary")
     links = links.union(found)
     roots = connected_components(links)
 

@@ -6,9 +6,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from settlekit.llm.near_copies import BINS, drop_near_copies, near_copy_groups, rows_per_band, sketch
+from settlekit.llm.near_copies import BINS, _compare_blocks, drop_near_copies, near_copy_groups, rows_per_band, sketch
 
 SCHEMA = "doc_id long, text string"
 
@@ -74,3 +75,14 @@ def test_sketch_fills_every_bin_and_estimates_similarity():
     agree = (sketch(np.concatenate([common, a])) == sketch(np.concatenate([common, b]))).mean()
     assert abs(agree - 0.8) < 5 * (0.16 / BINS) ** 0.5
     assert rows_per_band(0.85) == 6
+
+
+@pytest.mark.parametrize(("first_keys", "found"), [((1, 2), 2), ((1, 1), 0)])
+def test_pairs_are_skipped_only_if_an_earlier_bucket_held_both(first_keys, found):
+    """The short values of the two sketches agree everywhere; the keys of the first band tell whether it was shared."""
+    rows = [
+        {"bucket": 9, "left": 0, "right": 0, "side": 0, "band": 1, "set_id": name, "root": name, "sketch": bytes(2 * BINS), "bands": [key, 9]}
+        for name, key in zip((b"a", b"b"), first_keys)
+    ]
+    compared = _compare_blocks(0.85, exact=False)(iter([pa.RecordBatch.from_pylist(rows)]))
+    assert sum(batch.num_rows for batch in compared) == found
