@@ -1,6 +1,6 @@
 """Corpus jobs over a folder of tables, with the settings used in production.
 
-Every job reads ``documents`` or ``pages`` from ``<folder>/<table>.parquet`` in full. Tokenizer files are taken
+Every job reads ``documents``, ``pages`` or ``embeddings`` from ``<folder>/<table>.parquet`` in full. Tokenizer files are taken
 from the folder in the environment variable ``TOKENIZER_DIR`` unless another is given.
 """
 
@@ -10,7 +10,21 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from settlekit.llm import exact_copies, language, leakage, main_text, near_copies, packing, shards, token_counts, token_files, url_filter
+from settlekit.llm import (
+    exact_copies,
+    fill_in_middle,
+    language,
+    leakage,
+    main_text,
+    near_copies,
+    packing,
+    repeats,
+    shards,
+    token_counts,
+    token_files,
+    url_filter,
+    whitening,
+)
 from settlekit.session import work_dir
 from settlekit.sources.tables import read_table
 
@@ -101,3 +115,24 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts_of_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Number of unigram tokens of every document."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"), _tokenizer("piece_bpe_32k.model", tokenizers))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Four leading whitened components of every embedding, fitted on each distinct vector once."""
+    found = whitening.whiten_embeddings(read_table(spark, folder, "embeddings"), components=4)
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document repeat 50 words or more of an earlier one, and a digest of the rest."""
+    found = repeats.remove_repeats(read_table(spark, folder, "documents"), length=50)
+    n_removed = F.aggregate("repeats", F.lit(0).cast("long"), lambda n, span: n + span[1] - span[0])
+    return found.select("doc_id", "n_words", n_removed.alias("n_removed"), F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_with_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents reordered for training on gaps, as digests of the new texts and of the originals rebuilt from them."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"), seed=42, share=50, suffix_first=80)
+    restored = fill_in_middle.restored_text(F.col("output"), F.col("form"))
+    digests = F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)

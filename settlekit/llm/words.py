@@ -12,6 +12,8 @@ import numpy as np
 _BYTES = np.arange(256, dtype=np.uint8)
 #: Bytes with A-Z in lower case; all others stay.
 LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
+#: All bytes as they are.
+AS_WRITTEN = _BYTES
 #: Word bytes of ``[^\x20\x09-\x0D]+``.
 NOT_SPACE = ~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)))
 #: Word bytes of ``[^\x00-\x2F\x3A-\x60\x7B-\x7F]+``, after lower-casing.
@@ -29,9 +31,9 @@ def mix(x: np.ndarray) -> np.ndarray:
 _OF_BYTE = mix(np.arange(256, dtype=np.uint64))
 
 
-def find_words(text: str | None, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-cased bytes of ``text``, and start and end offsets of its words; all empty for null."""
-    data = LOWER[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)]
+def find_words(text: str | None, word_bytes: np.ndarray, folded: np.ndarray = LOWER) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of ``text``, each replaced by its entry in ``folded``, and start and end offsets of its words; all empty for null."""
+    data = folded[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), dtype=np.uint8)]
     inside = np.zeros(len(data) + 2, dtype=np.int8)
     inside[1:-1] = word_bytes[data]
     edges = np.flatnonzero(np.diff(inside))
