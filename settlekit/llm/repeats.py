@@ -29,7 +29,6 @@ from settlekit.llm.words import AS_WRITTEN, NOT_SPACE, find_words, hash_words, m
 
 _FACTOR = 0x9E3779B97F4A7C17
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
-_ANCHOR = ["anchor", "stretch"]
 _TEXT = ["place", "text_key"]
 
 
@@ -85,13 +84,13 @@ def _winnow(length: int):
 def _hash_windows(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            for place, text, runs in zip(*(part.column(c).to_pylist() for c in ("place", "text", "runs"))):
+            for place, text_key, text, torn in zip(*(part.column(c).to_pylist() for c in (*_TEXT, "text", "torn"))):
                 hashes = WordHashes(text)
-                n = np.array([r["windows"] for r in runs])
-                offset = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                first = np.repeat([r["first"] for r in runs], n) + offset
-                columns = [np.full(len(offset), place), *(np.repeat([r[c] for r in runs], n) for c in _ANCHOR), offset.astype(np.int32)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*columns, hashes.of_runs(first, first + length).view(np.int64))], names=["place", *_ANCHOR, "offset", "window"])
+                n = np.array([t["windows"] for t in torn])
+                first = np.repeat([t["first"] for t in torn], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                anchors = np.repeat([t["anchor"] for t in torn], n)
+                columns = [np.full(len(first), place), np.full(len(first), text_key), anchors, hashes.of_runs(first, first + length).view(np.int64), first.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[*_TEXT, "anchor", "window", "first"])
 
     return run
 
@@ -129,20 +128,21 @@ def remove_repeats(docs: DataFrame, length: int = 50) -> DataFrame:
     winnowed = stored(texts.select(*_TEXT, "text").mapInArrow(_winnow(length), f"place long, text_key long, runs array<struct<{run}>>"), "anchors")
     found = winnowed.select(*_TEXT, F.inline("runs"))
     earliest, latest = F.min("place").alias("earliest"), F.max("place").alias("latest")
-    stretches = stored(found.groupBy(_ANCHOR).agg(earliest, latest), "stretches")
+    span = lambda words: F.struct("first", (F.col("first") + words).alias("after"))
 
+    stretches = stored(found.groupBy("anchor", "stretch").agg(earliest, latest), "stretches")
     torn = stretches.groupBy("anchor").agg(F.count("*").alias("n"), F.min("earliest").alias("a"), F.max("latest").alias("b")).where("n > 1 AND a < b")
-    torn = stretches.join(torn.select("anchor"), "anchor").select(*_ANCHOR, F.col("earliest").alias("place"))
-    torn = found.join(torn, [*_ANCHOR, "place"]).groupBy(_TEXT).agg(F.collect_list(F.struct(*_ANCHOR, "first", "windows")).alias("runs"))
-    torn = texts.select(*_TEXT, "text").join(torn, _TEXT).select("place", "text", "runs")
-    windows = stored(torn.mapInArrow(_hash_windows(length), "place long, anchor long, stretch long, offset int, window long"), "windows")
+    shared = stretches.join(torn.select("anchor", F.lit(True).alias("is_torn")), "anchor", "left").where("earliest < latest OR is_torn").drop("latest")
+    passages = found.join(shared, ["anchor", "stretch"]).where("place > earliest OR is_torn").groupBy(_TEXT).agg(
+        F.collect_list(F.when(F.col("place") > F.col("earliest"), span(F.col("windows") + length - 1))).alias("spans"),
+        F.collect_list(F.when(F.col("place") == F.col("earliest"), F.struct("anchor", "first", "windows"))).alias("torn"),
+    )
+    passages = stored(passages, "passages")
+
+    torn = texts.select(*_TEXT, "text").join(passages.where(F.size("torn") > 0).select(*_TEXT, "torn"), _TEXT)
+    windows = stored(torn.mapInArrow(_hash_windows(length), "place long, text_key long, anchor long, window long, first int"), "windows")
     shared = windows.groupBy("anchor", "window").agg(earliest, latest).where("earliest < latest").drop("latest")
-    partly = windows.join(shared, ["anchor", "window"]).where("place > earliest").groupBy(_ANCHOR).agg(F.collect_set("offset").alias("offsets"))
-
-    span = lambda first, words: F.struct(first.alias("first"), (first + words).alias("after"))
-    whole = F.array(span(F.col("first"), F.col("windows") + length - 1))
-    parts = F.transform("offsets", lambda offset: span(F.col("first") + offset, F.lit(length)))
-    settled = stretches.join(partly, _ANCHOR, "left").where("earliest < latest OR offsets IS NOT NULL").drop("latest")
-    spans = found.join(settled, _ANCHOR).select(*_TEXT, F.when(F.col("place") > F.col("earliest"), whole).otherwise(parts).alias("spans"))
-    spans = spans.where("spans IS NOT NULL").groupBy(_TEXT).agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    ends = windows.join(shared, ["anchor", "window"]).where("place > earliest").select(*_TEXT, span(F.lit(length)).alias("span"))
+    spans = passages.select(*_TEXT, F.explode("spans").alias("span")).union(ends).groupBy(_TEXT).agg(F.collect_list("span").alias("spans"))
+    spans = stored(spans, "repeats")
     return texts.join(spans, _TEXT, "left").select("doc_id", "text", "spans").mapInArrow(_remove, "doc_id long, n_words long, repeats array<array<long>>, kept_text string")

@@ -13,16 +13,23 @@ from settlekit.session import work_dir
 SLICE_ROWS = 256
 #: Column that tells rows apart whose ids are null or repeated.
 ROW_KEY = "_row_key"
+#: Setting that removes the shuffle files of a query when it ends.
+_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet under the session's shared checkpoint folder and continue from there.
 
     The work below runs once, later plans start at the written table, and a
-    lost executor costs no recomputation of it.
+    lost executor costs no recomputation of it. Shuffle files of the write go when it ends, as nothing reads them again.
     """
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = work_dir(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_CLEAN_UP, "false")
+    conf.set(_CLEAN_UP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(_CLEAN_UP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
