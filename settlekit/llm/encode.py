@@ -9,6 +9,7 @@ small for very long texts.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
 
@@ -16,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces whose ids are kept; when there are more, the store starts anew.
-KEPT_PIECES = 1_000_000
+KEPT_PIECES = 500_000
 _DOUBLE_SPACE = re.compile(r"\s\s")
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
@@ -25,6 +26,7 @@ class TextEncoder:
     """Encodes texts with the tokenizer file at ``path`` and appends ``end_id`` to each."""
 
     def __init__(self, path: str, end_id: int):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # special strings inside a text are ordinary text
         #: Little-endian type that holds every id.

@@ -25,6 +25,8 @@ LENGTHS = (1, 2, 3)
 #: Of each language at most about this many labelled documents are learned from, chosen by a hash of their id and text.
 TRAINING_DOCS = 20_000
 _DRAWS = 1 << 30
+#: Letters of a text that are looked up at a time, so that memory does not grow with its letter runs.
+BLOCK = 1 << 16
 #: Numbers of letter runs at which a text counts as longer; the last is where long texts begin.
 SIZES = (16, 64, 256, 1024)
 #: Characters of the starts of documents that stand for short texts.
@@ -47,15 +49,37 @@ def _letters() -> np.ndarray:
     return np.array([chr(c).isalpha() for c in range(0x110000)])
 
 
-def letter_runs(text: str | None) -> np.ndarray:
-    """Buckets of all letter runs of a text; none if it has no letter."""
+def letter_blocks(text: str | None) -> Iterator[np.ndarray]:
+    """Buckets of all letter runs of a text, those of about ``BLOCK`` letters at a time; none if it has no letter."""
     codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), dtype="<u4")
     letter = _letters()[codes]
     if not letter.any():
-        return np.empty(0, dtype=np.int64)
-    codes = np.where(letter, codes, 32)
-    codes = np.concatenate([[32], codes[letter | np.concatenate([[False], letter[:-1]])], [32]]).astype(np.uint64)
-    return np.concatenate([(hash_sequences(codes, n) & np.uint64(BUCKETS - 1)).astype(np.int64) for n in LENGTHS])
+        return
+    codes = np.where(letter, codes, np.uint32(32))[letter | np.concatenate([[False], letter[:-1]])]
+    codes = np.concatenate([np.array([32], dtype=np.uint32), codes, np.array([32], dtype=np.uint32)])
+    for start in range(0, len(codes), BLOCK):
+        for n in LENGTHS:
+            part = codes[start : start + BLOCK + n - 1].astype(np.uint64)
+            if len(part) >= n:
+                yield (hash_sequences(part, n) & np.uint64(BUCKETS - 1)).astype(np.int64)
+
+
+def letter_runs(text: str) -> np.ndarray:
+    """Buckets of all letter runs of a short text."""
+    return np.concatenate([np.empty(0, dtype=np.int64), *letter_blocks(text)])
+
+
+def count_runs(text: str | None) -> np.ndarray:
+    """How often each bucket occurs among a text's letter runs."""
+    return sum((np.bincount(runs, minlength=BUCKETS) for runs in letter_blocks(text)), np.zeros(BUCKETS, dtype=np.int64))
+
+
+def score_text(text: str | None, weights: np.ndarray) -> tuple[int, np.ndarray]:
+    """Number of a text's letter runs and the sum of their weights by language."""
+    n, score = 0, np.zeros(weights.shape[1])
+    for runs in letter_blocks(text):
+        n, score = n + len(runs), score + weights[runs].sum(axis=0)
+    return n, score
 
 
 def _fit_limits(chosen: DataFrame, languages: list[str], table: np.ndarray) -> np.ndarray:
@@ -74,15 +98,13 @@ def _fit_limits(chosen: DataFrame, languages: list[str], table: np.ndarray) -> n
         for part in slices(batches):
             found = []
             for text, lang in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()):
-                runs = letter_runs(text)
-                if not len(runs):
-                    continue
-                i, own = column[lang], np.bincount(runs, minlength=BUCKETS)
-                for piece in (runs, *(letter_runs(text[:n]) for n in STARTS if n < len(text))):
-                    if len(piece):
-                        size = int(np.searchsorted(SIZES, len(piece), side="right"))
-                        known = np.maximum(counts[piece, i] - own[piece], 1)
-                        found.append((i, any_short if piece is runs and size < len(SIZES) else size, float(np.log(known / (totals[i] - len(runs))).mean())))
+                i, own = column[lang], count_runs(text)
+                buckets, starts = np.flatnonzero(own), [letter_runs(text[:n]) for n in STARTS if n < len(text)]
+                for whole, runs, times in [(True, buckets, own[buckets]), *((False, runs, np.ones(len(runs))) for runs in starts)]:
+                    if n := int(times.sum()):
+                        size = int(np.searchsorted(SIZES, n, side="right"))
+                        known = np.log(np.maximum(counts[runs, i] - own[runs], 1) / (totals[i] - own.sum()))
+                        found.append((i, any_short if whole and size < len(SIZES) else size, float(times @ known) / n))
             yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(zip(*found) if found else [()] * 3, (pa.int32(), pa.int32(), pa.float64()))], names=["lang", "size", "fit"])
 
     fits = chosen.mapInArrow(fit, "lang int, size int, fit double").groupBy("lang", "size").agg(F.percentile_approx("fit", [0.01, 0.5]).alias("q"))
@@ -118,7 +140,7 @@ def train_language_model(labelled: DataFrame, limits: bool = True) -> LanguageMo
         for part in slices(batches):
             for text, lang in zip(part.column("text").to_pylist(), part.column("lang").to_pylist()):
                 seen.setdefault(lang, np.zeros(BUCKETS, dtype=np.int64))
-                seen[lang] += np.bincount(letter_runs(text), minlength=BUCKETS)
+                seen[lang] += count_runs(text)
         for lang, n in seen.items():
             used = np.flatnonzero(n)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(used), type=pa.string()), pa.array(used), pa.array(n[used])], names=["lang", "bucket", "n"])
@@ -145,11 +167,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         for part in slices(batches):
             found = []
             for text in part.column("text").to_pylist():
-                runs = letter_runs(text)
-                if not len(runs) or not languages:
+                n, score = score_text(text, weights)
+                if not n or not languages:
                     found.append((UNKNOWN, 0.0))
                     continue
-                score = weights[runs].sum(axis=0) + prior
+                score = score + prior
                 best = int(score.argmax())
                 found.append((languages[best], 1 / float(np.exp(score - score[best]).sum())))
             yield pa.RecordBatch.from_arrays(
@@ -173,13 +195,12 @@ def drop_unknown_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         languages, weights, prior, limits = shared.value
         found = []
         for text in texts:
-            runs = letter_runs(text.as_py())
-            if not len(runs) or not languages:
+            n, score = score_text(text.as_py(), weights)
+            if not n or not languages:
                 found.append(False)
                 continue
-            score = weights[runs].sum(axis=0)
             best = int((score + prior).argmax())
-            found.append(bool(score[best] / len(runs) >= limits[np.searchsorted(SIZES, len(runs), side="right"), best]))
+            found.append(bool(score[best] / n >= limits[np.searchsorted(SIZES, n, side="right"), best]))
         return pa.array(found, type=pa.bool_())
 
     return docs.where(fits(F.col("text").cast("string")))

@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -27,10 +28,8 @@ INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An opening tag of the first kind ends an open element of the second kind.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-_TAG = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][^\s/>*]*)(\*?)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/a-z][^>]*>",
-    re.S | re.I,
-)
+_START = re.compile(rf"<(?:(?P<comment>!--)|(?P<hidden>{HIDDEN})\b|(?P<close>/?)(?P<tag>[a-z][^\s/>*]*)(?P<star>\*?)|[!?/a-z])", re.I)
+_ATTRIBUTES = re.compile(r"(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 
@@ -41,10 +40,99 @@ class Block(NamedTuple):
     marked: bool
 
 
-def _features(path: list[tuple[str, tuple[str, ...], bool]], text: str, linked: int) -> tuple[str, ...]:
+class Tag(NamedTuple):
+    start: int
+    end: int
+    #: Lower-case name; empty for comments, declarations and hidden elements, which end here with all they hold.
+    name: str = ""
+    closes: bool = False
+    marked: bool = False
+    attributes: str = ""
+
+
+def read_tags(page: str) -> Iterator[Tag]:
+    """Tags of a page in one pass. A ``<`` without any ``>`` after it is text.
+
+    A ``>`` in quotes does not end a tag, unless a quote stays open up to the page's end: from there on, quotes mean nothing.
+    """
+    at, last, quotes = 0, page.rfind(">"), True
+    while head := _START.search(page, at):
+        start, at = head.span()
+        if head["comment"]:
+            end = page.find("-->", at)
+            at = len(page) if end < 0 else end + 3
+            yield Tag(start, at)
+        elif start < last:
+            end = page.find(">", at) + 1
+            if head["hidden"]:
+                closing = re.compile(rf"</{head['hidden']}\s*>", re.I).search(page, end)
+                at = closing.end() if closing else len(page)
+                yield Tag(start, at)
+            elif head["tag"] and (whole := _ATTRIBUTES.match(page, at) if quotes else True):
+                end = whole.end() if quotes else end
+                yield Tag(start, end, head["tag"].lower(), bool(head["close"]), bool(head["star"]), page[at : end - 1])
+                at = end
+            else:
+                quotes = quotes and not head["tag"]
+                yield Tag(start, end)
+                at = end
+
+
+class OpenElements:
+    """The elements around a place in a page, with what blocks inside inherit from them. Every step takes constant time per element opened or closed."""
+
+    def __init__(self, known: Collection[str] | None):
+        self._known = known
+        self._path: list[tuple[str, list[str], bool]] = []
+        self._places: dict[str, list[int]] = defaultdict(list)
+        self._blocks: list[int] = []
+        #: Features from block elements, with the number of elements that have them.
+        self.features: Counter[str] = Counter()
+
+    def open(self, name: str, words: Iterable[str], marked: bool) -> None:
+        features = []
+        if name not in INLINE:
+            features = [f for f in (f"in {name}", *(f"named {word}" for word in words)) if self._known is None or f in self._known]
+            self._blocks.append(len(self._path))
+        self.features.update(features)
+        self._places[name].append(len(self._path))
+        self._path.append((name, features, marked))
+
+    def _cut(self, place: int) -> None:
+        while len(self._path) > place:
+            name, features, _ = self._path.pop()
+            self._places[name].pop()
+            if name not in INLINE:
+                self._blocks.pop()
+            for feature in features:
+                self.features[feature] -= 1
+                if not self.features[feature]:
+                    del self.features[feature]
+
+    def close(self, name: str) -> None:
+        """End the innermost element of this name and all inside it. An inline element ends no block element."""
+        if (places := self._places[name]) and (name not in INLINE or not self._blocks or places[-1] > self._blocks[-1]):
+            self._cut(places[-1])
+
+    def end_before(self, name: str) -> None:
+        """End an element that an opening block tag ends without a tag of its own."""
+        if self._blocks and self.block()[0] in ENDS.get(name, set()) | {"p"}:
+            self._cut(self._blocks[-1])
+
+    def block(self) -> tuple[str, bool]:
+        """Name and mark of the innermost block element."""
+        if not self._blocks:
+            return "", False
+        name, _, marked = self._path[self._blocks[-1]]
+        return name, marked
+
+    def in_link(self) -> bool:
+        return bool(self._places["a"])
+
+
+def _features(around: OpenElements, text: str, linked: int) -> tuple[str, ...]:
     n = len(text)
-    found = {f"in {tag}" for tag, _, _ in path} | {f"named {name}" for _, names, _ in path for name in names}
-    found |= {f"is {path[-1][0] if path else ''}", f"size {min(8, n.bit_length())}", f"links {3 * linked // n}", "always"}
+    found = {*around.features, f"is {around.block()[0]}", f"size {min(8, n.bit_length())}", f"links {3 * linked // n}", "always"}
     if text[-1] in ".!?:;\"'":
         found.add("ends as a sentence")
     if text[0] == "©":
@@ -52,19 +140,21 @@ def _features(path: list[tuple[str, tuple[str, ...], bool]], text: str, linked:
     return tuple(sorted(found))
 
 
-def read_blocks(page: str | None) -> list[Block]:
-    """Text blocks of a page in order, with character references decoded and white space collapsed. Unclosed tags are allowed."""
+def read_blocks(page: str | None, known: Collection[str] | None = None) -> list[Block]:
+    """Text blocks of a page in order, with character references decoded and white space collapsed. Unclosed tags are allowed.
+
+    With ``known``, blocks inherit no other features from the elements around them, so that time grows with the page's length only.
+    """
     page = page or ""
-    path: list[tuple[str, tuple[str, ...], bool]] = []
+    around = OpenElements(known)
     blocks: list[Block] = []
     parts: list[str] = []
-    linked = links = at = 0
+    linked = at = 0
 
     def end_block() -> None:
         nonlocal linked
         if text := " ".join("".join(parts).split()):
-            outer = [p for p in path if p[0] not in INLINE]
-            blocks.append(Block(text, _features(outer, text, min(linked, len(text))), bool(outer) and outer[-1][2]))
+            blocks.append(Block(text, _features(around, text, min(linked, len(text))), around.block()[1]))
         parts.clear()
         linked = 0
 
@@ -72,31 +162,24 @@ def read_blocks(page: str | None) -> list[Block]:
         nonlocal linked
         if text:
             parts.append(html.unescape(text))
-            linked += len(parts[-1]) * bool(links)
+            linked += len(parts[-1]) * around.in_link()
 
-    for found in _TAG.finditer(page):
-        take(page[at : found.start()])
-        at = found.end()
-        tag = (found[3] or "").lower()
-        if not tag:
+    for tag in read_tags(page):
+        take(page[at : tag.start])
+        at = tag.end
+        if not tag.name:
             continue
-        if tag not in INLINE:
+        if tag.name not in INLINE:
             end_block()
-        elif tag == "br":
+        elif tag.name == "br":
             parts.append(" ")
-        if found[2]:
-            place = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] == tag), None)
-            if place is not None and (tag not in INLINE or all(p[0] in INLINE for p in path[place:])):
-                del path[place:]
-        elif tag not in VOID:
-            if tag not in INLINE:
-                ended = ENDS.get(tag, set()) | {"p"}
-                place = next((i for i in range(len(path) - 1, -1, -1) if path[i][0] not in INLINE), None)
-                if place is not None and path[place][0] in ended:
-                    del path[place:]
-            names = tuple(w for m in _NAMES.finditer(found[5]) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower()))
-            path.append((tag, names, bool(found[4])))
-        links = any(p[0] == "a" for p in path)
+        if tag.closes:
+            around.close(tag.name)
+        elif tag.name not in VOID:
+            if tag.name not in INLINE:
+                around.end_before(tag.name)
+            words = (w for m in _NAMES.finditer(tag.attributes) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower()))
+            around.open(tag.name, words, tag.marked)
     take(page[at:])
     end_block()
     return blocks
@@ -173,7 +256,7 @@ def label_blocks(blocks: list[Block], model: Model) -> list[bool]:
 
 def main_text(page: str | None, model: Model) -> str:
     """Main blocks of a page, one per line; empty if there is none."""
-    blocks = read_blocks(page)
+    blocks = read_blocks(page, model.weights.keys())
     return "\n".join(b.text for b, main in zip(blocks, label_blocks(blocks, model)) if main)
 
 

@@ -34,7 +34,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def keyed(df: DataFrame) -> DataFrame:
-    """``df`` with a number of its own for every row in ``ROW_KEY``, stored so that later reads see the same numbers."""
+    """``df`` with a number of its own for every row in ``ROW_KEY``, the same whenever it is read.
+
+    This is ``doc_id`` where no row lacks or repeats it. Otherwise the rows are numbered and stored.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    unclear = df.groupBy(doc_id.alias("id")).count().where("count > 1 OR id IS NULL")
+    if unclear.isEmpty():
+        return df.withColumn(ROW_KEY, doc_id)
     return stored(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), "keyed-rows")
 
 
