@@ -30,13 +30,12 @@ def is_blank(cell: Column) -> Column:
 
 
 def amount_ok(cell: Column) -> Column:
-    """True when the cell is blank or parses as a number."""
-    t, body, _ = _cleaned(cell)
-    return is_blank(cell) | (t == "-") | body.rlike(_NUMBER)
+    """True when the cell is blank or parses as a number that fits money columns."""
+    return is_blank(cell) | parse_decimal(cell).isNotNull()
 
 
 def parse_decimal(cell: Column, dtype: str = MONEY) -> Column:
-    """Parse a report cell into a decimal; null when blank or not a number."""
+    """Parse a report cell into a decimal; null when blank, not a number or too large for ``dtype``."""
     t, body, bracketed = _cleaned(cell)
     value = F.when(body.rlike(_NUMBER), body.try_cast("decimal(38,10)"))
     signed = F.when(bracketed, -value).otherwise(value)
@@ -44,7 +43,7 @@ def parse_decimal(cell: Column, dtype: str = MONEY) -> Column:
         F.when(is_blank(cell), F.lit(None))
         .when(t == "-", F.lit(0))
         .otherwise(signed)
-        .cast(dtype)
+        .try_cast(dtype)
     )
 
 

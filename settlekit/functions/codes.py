@@ -25,6 +25,7 @@ SETTLEMENT_ALIASES = {"CN_A": "CN"}
 MARKET_CUTOFFS = [
     ("16:10", ["JP", "AU", "NZ", "TW", "KR"], 0, "16:10:00"),
     ("21:10", ["CN", "HK", "ID", "MY", "PH", "SG", "IN", "TH"], 0, "21:10:00"),
+    ("05:10", ["NO", "EU", "FR", "GB", "DE"], 1, "05:10:00"),
     ("06:45", ["US"], 1, "06:45:00"),
 ]
 

@@ -60,6 +60,22 @@ def replace_dates(df: DataFrame, path: str, date_col: str) -> None:
     )
 
 
+def log_batch(df: DataFrame, path: str, batch_id: int, date_col: str) -> None:
+    """Keep the rows of one stream batch in a log partitioned by batch and date.
+
+    A batch that runs again after a failure replaces its own rows; those of other batches are never touched. The log belongs to the stream's
+    checkpoint, which numbers the batches.
+    """
+    (
+        df.withColumn("batch", F.lit(batch_id).cast("long"))
+        .hint("rebalance", date_col)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch", date_col)
+        .parquet(path)
+    )
+
+
 def rows_for_missing_dates(batch: DataFrame, target: DataFrame, date_col: str) -> DataFrame:
     """Batch rows whose date the target does not hold, in the target's layout."""
     held = target.select(date_col).distinct()

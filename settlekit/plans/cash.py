@@ -352,11 +352,15 @@ def _ranked(df: DataFrame, section: str, order: int) -> DataFrame:
 
 
 def cash_break_report_from(unwinds: DataFrame, dividends: DataFrame, resets: DataFrame) -> DataFrame:
-    """The daily cash break report: ranked unwind breaks, totals, reset interest, dividends."""
+    """The daily cash break report: ranked unwind breaks, totals, reset interest, dividends.
+
+    Totals sum unwinds only. Days with dividends alone have them too, all zero.
+    """
     unwind_lines = _ranked(unwinds, "unwind", 1)
     # Section order: unwinds (1), totals (21-23), reset (30), dividends (40).
     div_lines = _ranked(dividends.withColumn("trade_date", F.lit(None).cast("date")), "dividend", 40)
-    totals = break_totals_from(unwinds)
+    no_unwind = dividends.select("prime", "settle_date", F.lit(None).cast("string").alias("status"), F.lit(0).cast(MONEY).alias("diff"))
+    totals = break_totals_from(unwinds.select("prime", "settle_date", "status", "diff").unionByName(no_unwind))
     labels = F.array(
         F.struct(F.lit("matched").alias("label"), F.col("matched_total").alias("d"), F.lit(1).alias("o")),
         F.struct(F.lit("break").alias("label"), F.col("break_total").alias("d"), F.lit(2).alias("o")),
@@ -398,12 +402,61 @@ def cash_break_report_from(unwinds: DataFrame, dividends: DataFrame, resets: Dat
     return lines.withColumn("seq", F.row_number().over(w)).select(*REPORT_COLUMNS)
 
 
-def cash_break_report(spark: SparkSession, base: str) -> DataFrame:
+def _break_report_parts(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     t = Tables(spark, base)
     resolved = resolved_cashflows(t.broker_cashflows, t.security_master)
     unwinds = reconcile_unwinds_from(t.cash_tickets, t.broker_cashflows, t.security_master, resolved)
     dividends = reconcile_dividends_from(t.cash_tickets, t.broker_cashflows, t.security_master, resolved)
-    return cash_break_report_from(unwinds, dividends, reset_financing_from(t.broker_cashflows, resolved))
+    return unwinds, dividends, reset_financing_from(t.broker_cashflows, resolved)
+
+
+def cash_break_report(spark: SparkSession, base: str) -> DataFrame:
+    return cash_break_report_from(*_break_report_parts(spark, base))
+
+
+def total_lines_of_dividend_days_from(unwinds: DataFrame, dividends: DataFrame, resets: DataFrame) -> DataFrame:
+    """The report's total lines of brokers and settle dates with dividends but no unwinds."""
+    day = ["prime", "settle_date"]
+    report = cash_break_report_from(unwinds, dividends, resets)
+    with_unwinds = F.max((F.col("section") == "unwind").cast("int"))
+    days = report.groupBy(*day).agg(with_unwinds.alias("u")).where("u = 0").select(F.col("prime").alias("_p"), F.col("settle_date").alias("_d"))
+    lines = report.where("section = 'total'").join(days, F.col("prime").eqNullSafe(F.col("_p")) & F.col("settle_date").eqNullSafe(F.col("_d")), "left_semi")
+    seq = F.array_position(F.array(*map(F.lit, ("matched", "break", "all"))), F.col("label")).cast("int")
+    return lines.select(*day, seq.alias("seq"), "label", "diff")
+
+
+def total_lines_of_dividend_days(spark: SparkSession, base: str) -> DataFrame:
+    return total_lines_of_dividend_days_from(*_break_report_parts(spark, base))
+
+
+def explain_unwind_breaks_from(unwinds: DataFrame) -> DataFrame:
+    """Why each closed swap does not match, over all its settle dates: a side is missing, cash only came on another day, or the amount is wrong.
+
+    ``unwinds`` are the rows of :func:`reconcile_unwinds`. Matched rows of a swap with breaks count in its sums. Rows without ticker or trade date are left out.
+    """
+    swaps = (
+        unwinds.where("bb_code IS NOT NULL AND trade_date IS NOT NULL")
+        .groupBy("prime", "bb_code", "trade_date")
+        .agg(
+            F.sum("internal_amount").cast(MONEY).alias("internal_amount"),
+            F.sum("broker_amount").cast(MONEY).alias("broker_amount"),
+            F.count_distinct("settle_date").alias("settle_dates"),
+            F.max((F.col("status") != "matched").cast("int")).alias("broken"),
+        )
+        .where("broken = 1")
+    )
+    diff = (F.coalesce("broker_amount", F.lit(0)) - F.coalesce("internal_amount", F.lit(0))).cast(MONEY)
+    cause = (
+        F.when(F.col("internal_amount").isNull(), "internal missing")
+        .when(F.col("broker_amount").isNull(), "broker missing")
+        .when(F.abs(diff) <= THRESHOLD, "timing")
+        .otherwise("amount")
+    )
+    return swaps.select("prime", "bb_code", "trade_date", "internal_amount", "broker_amount", diff.alias("diff"), "settle_dates", cause.alias("cause"))
+
+
+def explain_unwind_breaks(spark: SparkSession, base: str) -> DataFrame:
+    return explain_unwind_breaks_from(reconcile_unwinds(spark, base))
 
 
 def balance_view(report: DataFrame) -> DataFrame:

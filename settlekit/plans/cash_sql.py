@@ -242,9 +242,11 @@ GROUP BY ALL
 CASH_BREAK_REPORT_SQL = f"""
 WITH u AS ({RECONCILE_UNWINDS_SQL}),
 d AS ({RECONCILE_DIVIDENDS_SQL}),
-bt AS ({BREAK_TOTALS_SQL}),
 rf AS ({RESET_FINANCING_SQL}),
 keys AS (SELECT prime, settle_date FROM u UNION SELECT prime, settle_date FROM d),
+bt AS (SELECT k.prime, k.settle_date, coalesce(b.matched_total, 0) AS matched_total, coalesce(b.break_total, 0) AS break_total,
+         coalesce(b.all_total, 0) AS all_total
+       FROM keys k LEFT JOIN ({BREAK_TOTALS_SQL}) b ON k.prime IS NOT DISTINCT FROM b.prime AND k.settle_date IS NOT DISTINCT FROM b.settle_date),
 lines AS (
   SELECT prime, settle_date, 'unwind' AS section,
     CAST(row_number() OVER (PARTITION BY prime, settle_date

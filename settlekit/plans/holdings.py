@@ -245,11 +245,12 @@ def flag_expiring_swaps(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weighted_financing_of(rated: DataFrame, keys: list[str]) -> DataFrame:
-    """Quantity sum and |quantity|-weighted spread per key; null if any spread is null."""
+    """Quantity sum and |quantity|-weighted spread per key; null if any spread is null. One line alone keeps its spread as it is."""
     absq = F.abs("quantity")
     return rated.groupBy(*keys).agg(
         F.sum("quantity").alias("quantity"),
-        F.when(
+        F.when(F.count(F.lit(1)) == 1, F.max("spread"))
+        .when(
             F.max(F.col("spread").isNull().cast("int")) == 1, F.lit(None)
         ).otherwise(F.try_divide(F.sum(F.col("spread") * absq), F.sum(absq))).alias("spread"),
         F.count(F.lit(1)).alias("lines"),
@@ -436,54 +437,6 @@ def reconcile_positions(spark: SparkSession, base: str) -> DataFrame:
     return reconcile_positions_from(t.position_lines, t.internal_lots, t.security_master)
 
 
-def attach_spreads(holdings: DataFrame, by_sedol: DataFrame, by_ric: DataFrame) -> DataFrame:
-    """Financing spread of each swap holding: by (SEDOL, side), then (RIC, side), then its own value, then 0.
-
-    ``by_sedol`` has (date, prime, sedol6, type, spread); ``by_ric`` has
-    (date, prime, ric, type, spread); both unique on their keys.
-    """
-    s = by_sedol.select("date", "prime", F.col("sedol6").alias("_s6"), "type", F.col("spread").alias("_by_sedol"))
-    r = by_ric.select("date", "prime", F.col("ric").alias("_ric"), "type", F.col("spread").alias("_by_ric"))
-    swaps = holdings.where(F.col("on_swap").isin("SWAP", "SWAP_FF")).withColumn("_s6", F.substring("sedol", 1, 6))
-    df = swaps.join(s, ["date", "prime", "_s6", "type"], "left").join(
-        r, (swaps.date == r.date) & (swaps.prime == r.prime) & (swaps.ric == r._ric) & (swaps.type == r.type), "left"
-    )
-    spread = F.coalesce(F.col("_by_sedol"), F.col("_by_ric"), swaps.ref_spread, F.lit(0.0))
-    source = (
-        F.when(F.col("_by_sedol").isNotNull(), F.lit("sedol"))
-        .when(F.col("_by_ric").isNotNull(), F.lit("ric"))
-        .when(swaps.ref_spread.isNotNull(), F.lit("own"))
-        .otherwise(F.lit("default"))
-    )
-    return df.select(*[swaps[c] for c in holdings.columns], spread.alias("spread"), source.alias("spread_source"))
-
-
-def known_spreads(holdings: DataFrame, key: Column, key_name: str) -> DataFrame:
-    """|quantity|-weighted spread of the lines that report one, per (date, prime, key, side)."""
-    absq = F.abs("quantity")
-    return (
-        holdings.where(F.col("ref_spread").isNotNull() & key.isNotNull())
-        .groupBy("date", "prime", key.alias(key_name), "type")
-        .agg(F.try_divide(F.sum(F.col("ref_spread") * absq), F.sum(absq)).alias("spread"))
-    )
-
-
-def attach_spreads_from(lines: DataFrame, master: DataFrame) -> DataFrame:
-    """Swap holdings with a spread for every line, the day's same-broker rates filling unknown ones."""
-    holdings = consolidate_holdings_from(lines, master)
-    by_sedol = known_spreads(holdings, F.substring("sedol", 1, 6), "sedol6")
-    by_ric = known_spreads(holdings, F.col("ric"), "ric")
-    return attach_spreads(holdings, by_sedol, by_ric).select(
-        "h_ref", "date", "prime", "account", "src_file", "line_no", "sedol", "ric", "type", "quantity",
-        "ref_spread", "spread", "spread_source",
-    )
-
-
-def attach_spreads_query(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return attach_spreads_from(t.position_lines, t.security_master)
-
-
 def weighted_spread_distinct_from(lines: DataFrame) -> DataFrame:
     """Per day, broker, RIC and side: distinct (spread, quantity) events weighted by signed quantity.
 

@@ -113,7 +113,7 @@ FROM p
 WEIGHTED_FINANCING_SQL = f"""
 WITH {STATUS_CTE}, {SIGNED_CTE.format(src='kept')}, {RATED_CTE}
 SELECT report_date, broker, nullif(trim(sedol_cell), '') AS sedol, side, sum(quantity) AS quantity,
-  CASE WHEN count(*) FILTER (WHERE spread IS NULL) > 0 OR sum(abs(quantity)) = 0 THEN NULL
+  CASE WHEN count(*) = 1 THEN max(spread) WHEN count(*) FILTER (WHERE spread IS NULL) > 0 OR sum(abs(quantity)) = 0 THEN NULL
        ELSE sum(spread * abs(quantity)) / sum(abs(quantity)) END AS spread,
   count(*) AS lines
 FROM rated GROUP BY ALL

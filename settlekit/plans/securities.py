@@ -8,7 +8,7 @@ combinations are resolved once per distinct combination and joined back.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlekit.functions.identifiers import admin_ric, blank_to_null, strip_equity, traded_ric
@@ -326,27 +326,25 @@ def forward_asof(probes: DataFrame, history: DataFrame, key: str, date: str, val
     return out.select(key, date, F.coalesce("_va", "_vb").alias(value))
 
 
-def futures_multiplier_asof_from(master: DataFrame, blotter: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """Multiplier of each futures listing on each date it was traded.
+# --- ticker changes -----------------------------------------------------------------
 
-    ``history`` holds dated multipliers ``(bb_code, date, multiplier)``; the
-    master's current multipliers count as the value on the latest traded
-    date and are added to it.
-    """
-    from settlekit.functions.identifiers import country_ticker
 
-    futures = master.where(F.col("sec_type") == "FUT").select("bb_code", "multiplier")
-    traded = (
-        blotter.select(country_ticker(F.col("emsx_ticker")).alias("bb_code"), F.col("emsx_date").alias("date"))
-        .distinct()
-        .join(futures.select("bb_code"), "bb_code", "left_semi")
-    )
-    latest = traded.groupBy("bb_code").agg(F.max("date").alias("date"))
-    current = futures.join(latest, "bb_code", "inner").select("bb_code", "date", "multiplier")
-    dated = current if history is None else history.select("bb_code", "date", "multiplier").unionByName(current)
-    return forward_asof(traded, dated, "bb_code", "date", "multiplier")
+def ticker_history_from(master: DataFrame, changes: DataFrame) -> DataFrame:
+    """Periods in which each security kept its ticker, the current one last. ``valid_from`` is null for the first and ``valid_to`` for the last.
 
-
-def futures_multiplier_asof(spark: SparkSession, base: str) -> DataFrame:
+    A change says that the old ticker held until the day before it. Changes without an old ticker, or of unknown securities, do not count.
+    """
+    listed = master.select("sedol", F.col("bb_code").alias("current_bb_code")).distinct()
+    old = changes.where("bb_code_old IS NOT NULL").groupBy("sedol", "date").agg(F.min("bb_code_old").alias("bb_code"))
+    last = listed.select("sedol", F.lit(None).cast("date").alias("date"), F.col("current_bb_code").alias("bb_code"))
+    by_time = Window.partitionBy("sedol").orderBy(F.col("date").asc_nulls_last())
+    spells = old.unionByName(last).withColumns({"valid_from": F.lag("date").over(by_time), "_before": F.lag("bb_code").over(by_time)})
+    spells = spells.where("_before IS NULL OR _before != bb_code")
+    by_start = Window.partitionBy("sedol").orderBy(F.col("valid_from").asc_nulls_first())
+    spells = spells.withColumns({"period": F.row_number().over(by_start), "valid_to": F.date_sub(F.lead("valid_from").over(by_start), 1)})
+    return spells.join(listed, "sedol").select("sedol", "period", "bb_code", "valid_from", "valid_to", "current_bb_code")
+
+
+def ticker_history(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return futures_multiplier_asof_from(t.security_master, t.blotter_snapshots)
+    return ticker_history_from(t.security_master, t.security_changes)

@@ -152,10 +152,11 @@ CUTOFF_ROWS_CTE = f"""
 o AS (SELECT DISTINCT b.*, {COUNTRY_OF_EXCHANGE} AS country_exchange FROM blotter_snapshots b WHERE msg_sub_type = 'O'),
 g AS (SELECT *, CASE WHEN country_exchange IN ('JP', 'AU', 'NZ', 'TW', 'KR') THEN '16:10'
                      WHEN country_exchange IN ('CN', 'HK', 'ID', 'MY', 'PH', 'SG', 'IN', 'TH') THEN '21:10'
+                     WHEN country_exchange IN ('NO', 'EU', 'FR', 'GB', 'DE') THEN '05:10'
                      WHEN country_exchange = 'US' THEN '06:45' END AS market_group FROM o),
 c AS (SELECT DISTINCT emsx_date, market_group,
         CASE market_group WHEN '16:10' THEN emsx_date + TIME '16:10:00' WHEN '21:10' THEN emsx_date + TIME '21:10:00'
-             ELSE emsx_date + 1 + TIME '06:45:00' END AS cutoff
+             WHEN '05:10' THEN emsx_date + 1 + TIME '05:10:00' ELSE emsx_date + 1 + TIME '06:45:00' END AS cutoff
       FROM g WHERE market_group IS NOT NULL),
 s AS (SELECT DISTINCT snapshot_ts FROM blotter_snapshots),
 pick AS (SELECT c.emsx_date, c.market_group, (SELECT max(s.snapshot_ts) FROM s WHERE s.snapshot_ts < c.cutoff) AS snap FROM c),

@@ -46,49 +46,3 @@ def type_cells_from(cells: DataFrame) -> DataFrame:
 
 def type_cells(spark: SparkSession, base: str) -> DataFrame:
     return type_cells_from(read_table(spark, base, "report_cells"))
-
-
-def _norm(c: str):
-    return F.upper(F.trim(F.col(c)))
-
-
-def margin_summary(cells: DataFrame, row_label: str = "TOTAL", columns: tuple[str, ...] = ("CASH", "MARGIN")) -> DataFrame:
-    """Values under labelled columns on the labelled total row, one row per report file and sheet.
-
-    The header row of each sheet is the first row holding every wanted
-    column label; the total row is the first row whose first cell is
-    ``row_label``. Values are parsed as numbers (thousands commas and
-    bracketed negatives allowed); a file without a total row gives no row.
-    """
-    from settlekit.functions.amounts import parse_double
-
-    wanted = [c.upper() for c in columns]
-    labels = cells.where(_norm("value").isin(wanted)).select(
-        *FILE_KEY, "row_no", "col_no", _norm("value").alias("label")
-    )
-    header_rows = (
-        labels.groupBy(*FILE_KEY, "row_no")
-        .agg(F.count_distinct("label").alias("n"))
-        .where(F.col("n") == len(wanted))
-        .groupBy(*FILE_KEY)
-        .agg(F.min("row_no").alias("header_row"))
-    )
-    header = labels.join(header_rows, FILE_KEY).where(F.col("row_no") == F.col("header_row")).select(
-        *FILE_KEY, "col_no", "label"
-    )
-    first_col = cells.groupBy(*FILE_KEY, "row_no").agg(F.min("col_no").alias("first_col"))
-    total_rows = (
-        cells.join(first_col, [*FILE_KEY, "row_no"])
-        .where((F.col("col_no") == F.col("first_col")) & (_norm("value") == row_label.upper()))
-        .groupBy(*FILE_KEY)
-        .agg(F.min("row_no").alias("total_row"))
-    )
-    values = (
-        cells.join(total_rows, FILE_KEY)
-        .where(F.col("row_no") == F.col("total_row"))
-        .join(header, [*FILE_KEY, "col_no"])
-        .select(*FILE_KEY, "label", parse_double(F.col("value")).alias("amount"))
-    )
-    return values.groupBy(*FILE_KEY).pivot("label", wanted).agg(F.first("amount")).select(
-        *FILE_KEY, *[F.col(w).alias(w.lower()) for w in wanted]
-    )

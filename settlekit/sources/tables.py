@@ -23,6 +23,11 @@ FACT_TABLES = (
 )
 
 
+def arriving_files(base: str, name: str) -> str:
+    """Files of table ``name`` as the source of a stream; the braces let a stream read a table that is a single file."""
+    return f"{base.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read table ``name`` from folder ``base``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from settlekit.plans.intake import eligibility, with_keys
 from settlekit.session import checkpoint_root, work_dir
-from settlekit.sources.replay import replay_files
-from settlekit.sources.tables import Tables
+from settlekit.sources.tables import Tables, arriving_files
 
 LANDED_COLUMNS = ["landing_key", "file_id", "sent_ts"]
 # The folder day is text; left to itself Spark would read the folder names as numbers.
@@ -40,14 +39,14 @@ def _land(spark: SparkSession, landed_path: str):
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
         firsts = firsts.checkpoint(eager=True)
-        rows = firsts.select(*LANDED_COLUMNS, F.lit(batch_id).alias("batch_id"), "folder_day")
+        rows = firsts.select(*LANDED_COLUMNS, F.lit(batch_id).alias("batch_id"), "folder_day").hint("rebalance", "folder_day")
         rows.write.mode("append").partitionBy("folder_day").parquet(landed_path)
 
     return land
 
 
 def run_attachment_landing(
-    spark: SparkSession, source_dir: str, schema, landed_path: str, checkpoint_path: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, schema, landed_path: str, checkpoint_path: str, files_per_batch: int = 1000
 ) -> None:
     """Land every eligible attachment available under ``source_dir``, then stop."""
     checkpoint_root(spark)
@@ -63,10 +62,8 @@ def run_attachment_landing(
 
 
 def attachment_landing_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Replay received mail by sent time through the stream and return the landing catalog."""
-    inbound = Tables(spark, base).inbound_files
+    """Stream the files of received mail and return the landing catalog."""
     root = work_dir(spark, "attachment-landing")
-    source = f"{root}/arrivals"
-    replay_files(inbound.where(F.col("message_id").isNotNull()), "sent_ts", source, unit="quarter")
-    run_attachment_landing(spark, source, inbound.schema, f"{root}/landed", f"{root}/checkpoint", files_per_batch=2)
+    schema = Tables(spark, base).inbound_files.schema
+    run_attachment_landing(spark, arriving_files(base, "inbound_files"), schema, f"{root}/landed", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/landed").select(*LANDED_COLUMNS)

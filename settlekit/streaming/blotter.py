@@ -2,11 +2,10 @@
 
 Fills are cumulative, so an order's state is its row with the greatest
 snapshot time, never a sum over snapshots. Each micro-batch reduces its rows
-to one per order and merges them into a state table partitioned by order
-date; only the dates a batch touches are read and rewritten. The merge (take
-the newer snapshot) is idempotent and order-independent, so late copies and
-replays after a restart leave the same final state, and the stream keeps no
-per-key state of its own.
+to one per order and adds these to a log of batches. The state of every order date it
+touches is then built from the log and replaced. The log is only ever added to, so a
+failure at any point loses nothing: the batch runs again and replaces its own part of the log. Late
+copies and repeated files leave the same final state.
 """
 
 from __future__ import annotations
@@ -14,10 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.operators.sinks import replace_dates
+from settlekit.operators.sinks import log_batch, replace_dates
 from settlekit.session import checkpoint_root, work_dir
-from settlekit.sources.replay import replay_files
-from settlekit.sources.tables import Tables
+from settlekit.sources.tables import Tables, arriving_files
 
 STATE_COLUMNS = ["emsx_status", "emsx_amount", "emsx_day_fill", "emsx_day_avg_price"]
 KEY = ["emsx_date", "emsx_sequence"]
@@ -33,33 +31,26 @@ def latest_order_state(rows: DataFrame) -> DataFrame:
     return best.select(*KEY, "s.snapshot_ts", *[f"s.{c}" for c in STATE_COLUMNS])
 
 
-def _merge_into(spark: SparkSession, state_path: str):
+def _merge_into(spark: SparkSession, log_path: str, state_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_order_state(batch)
-        touched = latest.select("emsx_date").distinct()
-        try:
-            current = spark.read.parquet(state_path).join(touched, "emsx_date", "left_semi")
-            current = current.select(*KEY, "snapshot_ts", *STATE_COLUMNS).withColumn("msg_sub_type", F.lit("O"))
-            combined = latest_order_state(current.unionByName(latest.withColumn("msg_sub_type", F.lit("O"))))
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            combined = latest
-        # Cut lineage to the state files before they are replaced.
-        combined = combined.checkpoint(eager=True)
-        replace_dates(combined, state_path, "emsx_date")
+        batch.persist()
+        log_batch(latest_order_state(batch), log_path, batch_id, "emsx_date")
+        touched = batch.select("emsx_date").distinct()
+        seen = spark.read.parquet(log_path).join(touched, "emsx_date", "left_semi").withColumn("msg_sub_type", F.lit("O"))
+        replace_dates(latest_order_state(seen), state_path, "emsx_date")
+        batch.unpersist()
 
     return merge
 
 
 def run_blotter_state(
-    spark: SparkSession, source_dir: str, schema, state_path: str, checkpoint_path: str, files_per_batch: int = 1
+    spark: SparkSession, source_dir: str, schema, log_path: str, state_path: str, checkpoint_path: str, files_per_batch: int = 1000
 ) -> None:
     """Process every snapshot file available under ``source_dir`` into the state table, then stop."""
     checkpoint_root(spark)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(_merge_into(spark, state_path))
+        stream.writeStream.foreachBatch(_merge_into(spark, log_path, state_path))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -68,10 +59,8 @@ def run_blotter_state(
 
 
 def blotter_state_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Replay the blotter by load time through the stream and return the final order state."""
-    blotter = Tables(spark, base).blotter_snapshots
+    """Stream the blotter table's files and return the final order state."""
     root = work_dir(spark, "blotter-state")
-    source = f"{root}/arrivals"
-    replay_files(blotter, "loaded_ts", source, unit="quarter")
-    run_blotter_state(spark, source, blotter.schema, f"{root}/state", f"{root}/checkpoint", files_per_batch=2)
+    schema = Tables(spark, base).blotter_snapshots.schema
+    run_blotter_state(spark, arriving_files(base, "blotter_snapshots"), schema, f"{root}/log", f"{root}/state", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/state").select(*KEY, "snapshot_ts", *STATE_COLUMNS)

@@ -1,11 +1,11 @@
 """Keep the holdings table current as position report files arrive.
 
-Each micro-batch adds its lines to a raw line store partitioned by report
-date (duplicates by file and line dropped, so a re-delivered file changes
-nothing), then rebuilds every touched date from *all* lines of that date
-seen so far and replaces exactly those dates in the holdings table. A
+Each micro-batch adds its lines to a log of batches, then rebuilds every
+touched report date from *all* lines of that date in the log (each file and
+line once) and replaces exactly those dates in the holdings table. A
 corrected file therefore supersedes its original even when they arrive in
-different batches.
+different batches. The log is only ever added to, so a failure at any point loses no line: the
+batch runs again and replaces its own part of the log.
 """
 
 from __future__ import annotations
@@ -13,11 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.operators.sinks import replace_dates
+from settlekit.operators.sinks import log_batch, replace_dates
 from settlekit.plans.holdings import consolidate_holdings_from
 from settlekit.session import checkpoint_root, work_dir
-from settlekit.sources.replay import replay_files
-from settlekit.sources.tables import Tables
+from settlekit.sources.tables import Tables, arriving_files
 
 STREAM_COLUMNS = [
     "h_ref",
@@ -38,22 +37,16 @@ STREAM_COLUMNS = [
 _DAY_STRIDE = 1 << 46
 
 
-def _rebuild(spark: SparkSession, master: DataFrame, raw_path: str, holdings_path: str):
+def _rebuild(spark: SparkSession, master: DataFrame, log_path: str, holdings_path: str):
     def rebuild(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        log_batch(batch, log_path, batch_id, "report_date")
         touched = batch.select("report_date").distinct()
-        try:
-            seen = spark.read.parquet(raw_path).join(touched, "report_date", "left_semi")
-            lines = seen.select(*batch.columns).unionByName(batch)
-        except Exception as err:
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-            lines = batch
-        lines = lines.dropDuplicates(["src_file", "line_no"]).checkpoint(eager=True)
-        replace_dates(lines, raw_path, "report_date")
-        holdings = consolidate_holdings_from(lines, master).withColumn(
-            "h_ref", F.datediff("date", F.lit("1970-01-01").cast("date")).cast("long") * _DAY_STRIDE + F.col("h_ref")
-        )
+        seen = spark.read.parquet(log_path).join(touched, "report_date", "left_semi")
+        holdings = consolidate_holdings_from(seen.dropDuplicates(["src_file", "line_no"]).select(batch.columns), master)
+        holdings = holdings.withColumn("h_ref", F.datediff("date", F.lit("1970-01-01").cast("date")).cast("long") * _DAY_STRIDE + F.col("h_ref"))
         replace_dates(holdings, holdings_path, "date")
+        batch.unpersist()
 
     return rebuild
 
@@ -63,16 +56,16 @@ def run_holdings_refresh(
     source_dir: str,
     schema,
     master: DataFrame,
-    raw_path: str,
+    log_path: str,
     holdings_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> None:
     """Process every position file available under ``source_dir``, then stop."""
     checkpoint_root(spark)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     query = (
-        stream.writeStream.foreachBatch(_rebuild(spark, master, raw_path, holdings_path))
+        stream.writeStream.foreachBatch(_rebuild(spark, master, log_path, holdings_path))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
@@ -81,14 +74,9 @@ def run_holdings_refresh(
 
 
 def refresh_holdings_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Replay position reports by report date through the stream and return the holdings table."""
+    """Stream the position table's files and return the holdings table."""
     t = Tables(spark, base)
-    lines = t.position_lines
     root = work_dir(spark, "holdings-refresh")
-    source = f"{root}/arrivals"
-    replay_files(lines, "report_date", source, unit="quarter")
-    run_holdings_refresh(
-        spark, source, lines.schema, t.security_master, f"{root}/raw", f"{root}/holdings", f"{root}/checkpoint",
-        files_per_batch=2,
-    )
+    source, schema = arriving_files(base, "position_lines"), t.position_lines.schema
+    run_holdings_refresh(spark, source, schema, t.security_master, f"{root}/log", f"{root}/holdings", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/holdings").select(*STREAM_COLUMNS)

@@ -1,4 +1,4 @@
-"""Replay a table as a folder of arriving files, for backfills and stream rehearsals.
+"""Replay a table as a folder of arriving files.
 
 Rows are written in order of a time column, one write per period, so file
 modification times follow the period order a file stream source reads in.

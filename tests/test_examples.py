@@ -190,23 +190,6 @@ def test_decimal_money_sums_exactly(spark):
     assert row.diff == Decimal("0E-6") and row.status == "matched"
 
 
-def test_margin_summary_reads_the_total_row(spark):
-    from settlekit.sources.cells import margin_summary
-
-    # a made-up margin report laid out as cells: preamble, header, two lines, a total, then a footer
-    rows = [
-        ("r1.xls", "s", 1, 1, "Margin report"),
-        ("r1.xls", "s", 3, 1, "Account"), ("r1.xls", "s", 3, 2, "Cash"), ("r1.xls", "s", 3, 3, " margin "),
-        ("r1.xls", "s", 4, 1, "A1"), ("r1.xls", "s", 4, 2, "10"), ("r1.xls", "s", 4, 3, "5"),
-        ("r1.xls", "s", 5, 1, "TOTAL"), ("r1.xls", "s", 5, 2, "1,200.50"), ("r1.xls", "s", 5, 3, "(300)"),
-        ("r1.xls", "s", 6, 1, "total"), ("r1.xls", "s", 6, 2, "999"),
-        ("r2.xls", "s", 1, 1, "Cash"), ("r2.xls", "s", 1, 2, "Margin"), ("r2.xls", "s", 2, 1, "no total here"),
-    ]
-    cells = spark.createDataFrame(rows, "src_file string, sheet string, row_no long, col_no long, value string")
-    got = {r.src_file: (r.cash, r.margin) for r in margin_summary(cells).collect()}
-    assert got == {"r1.xls": (1200.5, -300.0)}
-
-
 def test_forward_multiplier_lookup(spark):
     from settlekit.plans.securities import forward_asof
 

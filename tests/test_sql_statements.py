@@ -9,6 +9,9 @@ from settlekit.plans import (
     cash,
     cash_sql,
     exports,
+    financing,
+    financing_sql,
+    futures,
     holdings,
     holdings_sql,
     intake,
@@ -16,6 +19,7 @@ from settlekit.plans import (
     securities,
     securities_sql,
     streams_sql,
+    tickets,
     trades,
     trades_sql,
     valuation,
@@ -85,6 +89,14 @@ CASES = [
     (attachments.attachment_landing_stream, streams_sql.ATTACHMENT_LANDING_STREAM_SQL),
     (cash.cash_break_report, cash_sql.CASH_BREAK_REPORT_SQL),
     (holdings.reconcile_positions, holdings_sql.RECONCILE_POSITIONS_SQL),
+    (financing.check_financing_rates, financing_sql.CHECK_FINANCING_RATES_SQL),
+    (financing.cheapest_financing, financing_sql.CHEAPEST_FINANCING_SQL),
+    (tickets.normalize_tickets, financing_sql.NORMALIZE_TICKETS_SQL),
+    (tickets.double_bookings, financing_sql.DOUBLE_BOOKINGS_SQL),
+    (futures.futures_contract_master, financing_sql.FUTURES_CONTRACT_MASTER_SQL),
+    (securities.ticker_history, financing_sql.TICKER_HISTORY_SQL),
+    (cash.explain_unwind_breaks, financing_sql.EXPLAIN_UNWIND_BREAKS_SQL),
+    (cash.total_lines_of_dividend_days, financing_sql.TOTAL_LINES_OF_DIVIDEND_DAYS_SQL),
 ]
 
 
