@@ -76,6 +76,12 @@ def log_batch(df: DataFrame, path: str, batch_id: int, date_col: str) -> None:
     )
 
 
+def logged_dates(spark: SparkSession, path: str, batch_id: int, date_col: str) -> DataFrame:
+    """Rows of all batches in a log on the dates that one batch has."""
+    log = spark.read.parquet(path)
+    return log.join(log.where(F.col("batch") == batch_id).select(date_col).distinct(), date_col, "left_semi")
+
+
 def rows_for_missing_dates(batch: DataFrame, target: DataFrame, date_col: str) -> DataFrame:
     """Batch rows whose date the target does not hold, in the target's layout."""
     held = target.select(date_col).distinct()
@@ -167,7 +173,7 @@ class SnapshotArchive:
 def write_partitioned_csv(
     df: DataFrame, path: str, by: list[str], columns: list[str], header: bool = True, order: list[Column] | None = None
 ) -> None:
-    """One CSV per value of ``by`` (as ``by=value`` folders), with exactly ``columns`` in their order.
+    """One CSV per value of ``by`` (as ``by=value`` folders), with exactly ``columns`` in their order. Files of other values stay.
 
     A column of both lists stays in the file; its folders are made from a copy named ``file_<column>``.
     """
@@ -175,7 +181,8 @@ def write_partitioned_csv(
     out = df.withColumns({k: F.col(c) for k, c in zip(folders, by)}).repartition(*folders)
     if order:
         out = out.sortWithinPartitions(*folders, *order)
-    out.select(*folders, *columns).write.mode("overwrite").option("header", str(header).lower()).partitionBy(*folders).csv(path)
+    writer = out.select(*folders, *columns).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.option("header", str(header).lower()).partitionBy(*folders).csv(path)
 
 
 def envelope_lines(body: DataFrame, key: list[str], header: Column, trailer: Column, sep: str = "|") -> DataFrame:
@@ -194,12 +201,13 @@ def envelope_lines(body: DataFrame, key: list[str], header: Column, trailer: Col
 
 
 def write_text_files(lines: DataFrame, path: str, key: list[str]) -> None:
-    """Write ``line`` rows as text, one folder per file key, in (_part, _seq) order."""
+    """Write ``line`` rows as text, one folder per file key, in (_part, _seq) order. Files of other keys stay."""
     (
         lines.repartition(*key)
         .sortWithinPartitions(*key, "_part", "_seq")
         .select(*key, "line")
         .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*key)
         .text(path)
     )

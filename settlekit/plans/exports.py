@@ -1,4 +1,4 @@
-"""Outbound trade files: booking, prime-broker, fund, order-load and intraday fills layouts.
+"""Outbound trade files: physical trades of a prime broker, order load and intraday fills; see also :mod:`settlekit.plans.trade_files`.
 
 Every layout is one ``select`` over the allocated trades joined with costs
 and settlement dates; files are written per key with the DataFrame writer
@@ -7,7 +7,7 @@ and settlement dates; files are written per key with the DataFrame writer
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.functions.codes import settlement_country, settlement_lag
@@ -22,8 +22,6 @@ from settlekit.sources.tables import Tables
 FILL_TRANSACTION_TYPES = {"B": "Buy", "S": "Sell", "C": "BuyToCover", "H": "SellShort"}
 # Side codes -> the physical-trade file's side codes.
 PHYSICAL_SIDES = {"B": "BY", "S": "SL", "H": "SS", "C": "CS"}
-# Side codes -> the swap-trade file's side codes.
-SWAP_SIDES = {"B": "B", "S": "S", "H": "SS", "C": "BC"}
 # Accounts sent to the outside fills system, and that system's account id.
 INTRADAY_ACCOUNTS = ["KTF_QNT", "KTF_EVT"]
 INTRADAY_ACCOUNT_ID = "000001"
@@ -204,32 +202,7 @@ def write_order_load(rows: DataFrame, path: str) -> None:
     )
 
 
-# --- booking and prime-broker layouts ------------------------------------------------
-
-BOOKING_COLUMNS = [
-    "trade_date",
-    "settle_date",
-    "account",
-    "order_number",
-    "bb_code",
-    "sedol",
-    "isin",
-    "side",
-    "filled",
-    "avg_price_local",
-    "currency",
-    "fx",
-    "principal_local",
-    "commission",
-    "fee",
-    "net_local",
-    "principal_usd",
-    "prime_broker",
-    "exec_broker",
-    "swap",
-    "trader",
-]
-
+# --- prime-broker layout ------------------------------------------------
 
 def booking_rows(trades: DataFrame, fees: DataFrame, holidays: DataFrame) -> DataFrame:
     """Filled trades with settlement date, costs, order number and trader."""
@@ -240,20 +213,6 @@ def booking_rows(trades: DataFrame, fees: DataFrame, holidays: DataFrame) -> Dat
     )
 
 
-def export_booking_files(spark: SparkSession, base: str) -> DataFrame:
-    """The day's fills per account in the 21-column booking layout."""
-    t = Tables(spark, base)
-    rows = with_confirmed_settlement(booking_rows(_trades(t), t.fee_schedule, t.holidays), t.cash_tickets, t.security_master)
-    return rows.select(*BOOKING_COLUMNS, "emsx_sequence", "position")
-
-
-def write_booking_files(rows: DataFrame, path: str) -> None:
-    write_partitioned_csv(
-        rows, path, ["trade_date", "account"], BOOKING_COLUMNS,
-        header=True, order=[F.col("emsx_sequence"), F.col("position")],
-    )
-
-
 PHYSICAL_PRIME = "BOAML"
 
 
@@ -306,7 +265,8 @@ def physical_trades_from(rows: DataFrame, prime: str = PHYSICAL_PRIME) -> DataFr
 
 def export_physical_trades(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return physical_trades_from(booking_rows(_trades(t), t.fee_schedule, t.holidays))
+    rows = booking_rows(_trades(t), t.fee_schedule, t.holidays)
+    return physical_trades_from(with_confirmed_settlement(rows, t.cash_tickets, t.security_master))
 
 
 def write_physical_trades(rows: DataFrame, path: str, client: str = "KTF") -> None:
@@ -315,97 +275,3 @@ def write_physical_trades(rows: DataFrame, path: str, client: str = "KTF") -> No
     header = F.concat_ws("|", F.lit("H"), F.lit(client), F.date_format("file_date", "yyyyMMdd"))
     trailer = F.concat_ws("|", F.lit("T"), F.col("_n").cast("string"))
     write_text_files(envelope_lines(body, ["file_date"], header, trailer), path, ["file_date"])
-
-
-SWAP_PRIME = "GS"
-
-
-def swap_trades_from(rows: DataFrame, prime: str = SWAP_PRIME) -> DataFrame:
-    """One prime broker's non-Indian trades in its 25-column layout; swaps pay no costs and settle in USD."""
-    df = rows.where((F.col("prime_broker") == prime) & (F.col("country_exchange") != "IN"))
-    swap = F.col("swap") == "Y"
-
-    def zero_if_swap(c: str) -> Column:
-        return F.when(swap, F.lit(0.0)).otherwise(F.col(c))
-
-    return df.select(
-        F.col("trade_date").alias("file_date"),
-        "emsx_sequence",
-        "position",
-        F.concat_ws("_", F.col("account"), F.when(swap, F.lit("SWAP")).otherwise(F.lit("CASH"))).alias("gs_account"),
-        F.col("order_number").alias("trade_id"),
-        map_lookup(SWAP_SIDES, F.col("side")).alias("side"),
-        F.date_format("trade_date", "yyyyMMdd").alias("trade_date"),
-        F.date_format("settle_date", "yyyyMMdd").alias("settle_date"),
-        F.col("sedol"),
-        F.col("isin"),
-        F.col("bb_code").alias("ticker"),
-        F.col("country_exchange").alias("market"),
-        F.col("filled").alias("quantity"),
-        F.col("avg_price_local").alias("price"),
-        F.col("currency").alias("trade_currency"),
-        F.when(swap, F.lit("USD")).otherwise(F.col("currency")).alias("settle_currency"),
-        F.col("principal_local").alias("gross_amount"),
-        zero_if_swap("commission").alias("commission"),
-        zero_if_swap("fee").alias("fees"),
-        F.when(swap, F.col("principal_local")).otherwise(F.col("net_local")).alias("net_amount"),
-        F.col("fx").alias("fx_rate"),
-        F.col("exec_broker").alias("executing_broker"),
-        F.when(swap, F.lit("Y")).otherwise(F.lit("N")).alias("swap_flag"),
-        F.col("trader"),
-        F.col("multiplier"),
-        F.lit("NEW").alias("status"),
-        F.col("account").alias("fund"),
-    )
-
-
-def export_swap_trades(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return swap_trades_from(booking_rows(_trades(t), t.fee_schedule, t.holidays))
-
-
-def fund_trades_from(rows: DataFrame, fund: str | None = None, tickets: DataFrame | None = None) -> DataFrame:
-    """One fund's fills (and currency tickets when given) in the 18-column layout with ticket ids.
-
-    Type: FWDFX for currency tickets, FUT for contracts with a multiplier
-    above one, EQSWAP for swaps, CS for cash equities. Ticket id: trade date
-    and a three-digit index within the day.
-    """
-    df = rows if fund is None else rows.where(F.col("account") == fund)
-    fills = df.select(
-        "trade_date",
-        "account",
-        F.when(F.col("multiplier") > 1, F.lit("FUT"))
-        .when(F.col("swap") == "Y", F.lit("EQSWAP"))
-        .otherwise(F.lit("CS"))
-        .alias("type"),
-        F.col("bb_code").alias("ticker"),
-        "sedol",
-        "side",
-        F.col("filled").cast("double").alias("quantity"),
-        F.col("avg_price_local").alias("price"),
-        "currency",
-        "principal_local",
-        "commission",
-        "fee",
-        "net_local",
-        "settle_date",
-        F.col("prime_broker").alias("prime"),
-        F.col("exec_broker").alias("broker"),
-        F.col("emsx_sequence").cast("string").alias("_order"),
-        F.col("position").alias("_position"),
-    )
-    if tickets is not None:
-        fills = fills.unionByName(tickets, allowMissingColumns=True)
-    w = Window.partitionBy("trade_date", "account").orderBy("type", "_order", "_position")
-    # Three digits at least; a day with more tickets gets longer numbers.
-    number = F.row_number().over(w)
-    padded = F.when(number < 1000, F.lpad(number.cast("string"), 3, "0")).otherwise(number.cast("string"))
-    return fills.withColumn("ticket_id", F.concat(F.date_format("trade_date", "yyyyMMdd"), padded)).drop(
-        "_order", "_position"
-    )
-
-
-def export_fund_trades(spark: SparkSession, base: str) -> DataFrame:
-    t = Tables(spark, base)
-    return fund_trades_from(booking_rows(_trades(t), t.fee_schedule, t.holidays))

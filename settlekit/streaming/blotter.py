@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.operators.sinks import log_batch, replace_dates
+from settlekit.operators.sinks import log_batch, logged_dates, replace_dates
 from settlekit.session import checkpoint_root, work_dir
 from settlekit.sources.tables import Tables, arriving_files
 
@@ -33,12 +33,9 @@ def latest_order_state(rows: DataFrame) -> DataFrame:
 
 def _merge_into(spark: SparkSession, log_path: str, state_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         log_batch(latest_order_state(batch), log_path, batch_id, "emsx_date")
-        touched = batch.select("emsx_date").distinct()
-        seen = spark.read.parquet(log_path).join(touched, "emsx_date", "left_semi").withColumn("msg_sub_type", F.lit("O"))
+        seen = logged_dates(spark, log_path, batch_id, "emsx_date").withColumn("msg_sub_type", F.lit("O"))
         replace_dates(latest_order_state(seen), state_path, "emsx_date")
-        batch.unpersist()
 
     return merge
 
@@ -49,6 +46,7 @@ def run_blotter_state(
     """Process every snapshot file available under ``source_dir`` into the state table, then stop."""
     checkpoint_root(spark)
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    stream = stream.select(*KEY, "msg_sub_type", "snapshot_ts", *STATE_COLUMNS)
     query = (
         stream.writeStream.foreachBatch(_merge_into(spark, log_path, state_path))
         .option("checkpointLocation", checkpoint_path)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.operators.sinks import log_batch, replace_dates
+from settlekit.operators.sinks import log_batch, logged_dates, replace_dates
 from settlekit.plans.holdings import consolidate_holdings_from
 from settlekit.session import checkpoint_root, work_dir
 from settlekit.sources.tables import Tables, arriving_files
@@ -39,14 +39,11 @@ _DAY_STRIDE = 1 << 46
 
 def _rebuild(spark: SparkSession, master: DataFrame, log_path: str, holdings_path: str):
     def rebuild(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
         log_batch(batch, log_path, batch_id, "report_date")
-        touched = batch.select("report_date").distinct()
-        seen = spark.read.parquet(log_path).join(touched, "report_date", "left_semi")
+        seen = logged_dates(spark, log_path, batch_id, "report_date")
         holdings = consolidate_holdings_from(seen.dropDuplicates(["src_file", "line_no"]).select(batch.columns), master)
         holdings = holdings.withColumn("h_ref", F.datediff("date", F.lit("1970-01-01").cast("date")).cast("long") * _DAY_STRIDE + F.col("h_ref"))
         replace_dates(holdings, holdings_path, "date")
-        batch.unpersist()
 
     return rebuild
 

@@ -27,14 +27,6 @@ def test_lots_are_divided_exactly(spark):
     assert sum(got) == 3_000_003 and all(e <= g <= e + 2 for e, g in zip(exact, got))
 
 
-def test_ticket_numbers_stay_unique_past_a_thousand(spark, small):
-    t = Tables(spark, small)
-    one = exports.booking_rows(exports._trades(t), t.fee_schedule, t.holidays).limit(1)
-    rows = one.withColumn("position", F.explode(F.sequence(F.lit(1), F.lit(1205))))
-    tickets = exports.fund_trades_from(rows)
-    assert tickets.count() == tickets.select("ticket_id").distinct().count() == 1205
-
-
 def test_late_mail_is_landed(spark, small, tmp_path):
     inbound = Tables(spark, small).inbound_files.where("message_id IS NOT NULL")
     source, root = str(tmp_path / "mail"), work_dir(spark, "late-mail")

@@ -74,10 +74,6 @@ def test_trade_files_layouts(spark, small, tmp_path):
     assert files
     first = dict(zip(exports.ORDER_LOAD_COLUMNS, open(files[0]).readline().rstrip("\n").split(","), strict=True))
     assert first["order_type"] == "MKT" and f"file_account={first['account']}" in files[0]  # no header, stated order
-    booking = str(tmp_path / "booking")
-    exports.write_booking_files(exports.export_booking_files(spark, small), booking)
-    header = open(glob.glob(os.path.join(booking, "*", "*", "*.csv"))[0]).readline().rstrip("\n")
-    assert header.split(",") == exports.BOOKING_COLUMNS
     phys = exports.physical_trades_from(exports.booking_rows(exports._trades(t), t.fee_schedule, t.holidays), "GS")
     out2 = str(tmp_path / "physical")
     exports.write_physical_trades(phys, out2)
