@@ -493,19 +493,27 @@ def apply_overrides(
     return out
 
 
-def identifier_overrides(master: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Override tables derived from reference data.
+def with_current_tickers(df: DataFrame, history: DataFrame, date_col: str) -> DataFrame:
+    """Replace ``bb_code`` by today's ticker of the security that had it on the row's date, else of the last that had it before.
 
-    Ticker renames: each old ticker in the change log maps to the current
-    ticker of its security (always wins). ISIN fills: each ticker's master
-    ISIN (fills gaps). Blocklist: ISINs carried by more than one master SEDOL.
+    ``history`` has the periods of :func:`settlekit.plans.securities.ticker_history`, so a ticker renamed several times is followed to its end. Tickers
+    that no security had by then stay as they are.
     """
-    current = master.select("sedol", F.col("bb_code").alias("to_value"))
-    renames = (
-        changes.where(F.col("bb_code_old").isNotNull())
-        .join(current, "sedol", "inner")
-        .select(F.col("bb_code_old").alias("from_value"), "to_value")
+    held = history.groupBy(F.col("bb_code").alias("_ticker")).agg(F.collect_list(F.struct("valid_from", "valid_to", "sedol", "current_bb_code")).alias("_held"))
+    day = F.col(date_col)
+    started = F.filter("_held", lambda h: h["valid_from"].isNull() | (h["valid_from"] <= day))
+    ranked = F.transform(
+        started, lambda h: F.struct((h["valid_to"].isNull() | (h["valid_to"] >= day)).alias("holds"), h["valid_from"], h["sedol"], h["current_bb_code"].alias("now"))
     )
+    joined = df.join(held, F.col("bb_code") == F.col("_ticker"), "left")
+    return joined.withColumn("bb_code", F.coalesce(F.array_max(ranked)["now"], F.col("bb_code"))).drop("_ticker", "_held")
+
+
+def identifier_overrides(master: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Override tables derived from the security master.
+
+    ISIN fills: each ticker's ISIN (fills gaps). Blocklist: ISINs carried by more than one SEDOL.
+    """
     isin_fill = master.where(F.col("isin").isNotNull()).groupBy(F.col("bb_code").alias("from_value")).agg(
         F.min_by("isin", "sedol").alias("to_value")
     )
@@ -516,20 +524,23 @@ def identifier_overrides(master: DataFrame, changes: DataFrame) -> tuple[DataFra
         .where(F.col("n") > 1)
         .select(F.col("isin").alias("value"))
     )
-    return renames, isin_fill, ambiguous
+    return isin_fill, ambiguous
 
 
 def apply_overrides_from(lines: DataFrame, master: DataFrame, changes: DataFrame) -> DataFrame:
     """Identifier cells of kept position lines after ticker renames, ISIN gap fills and the ISIN blocklist."""
-    renames, isin_fill, blocked = identifier_overrides(master, changes)
+    from settlekit.plans.securities import ticker_history_from
+
+    isin_fill, blocked = identifier_overrides(master)
     df = kept_lines(lines).select(
         "src_file",
         "line_no",
+        "report_date",
         blank_to_null(F.col("sedol_cell")).alias("sedol"),
         strip_equity(F.col("ticker_cell")).alias("bb_code"),
         blank_to_null(F.col("isin_cell")).alias("isin"),
     )
-    df = apply_overrides(df, "bb_code", renames, "always")
+    df = with_current_tickers(df, ticker_history_from(master, changes), "report_date")
     filled = isin_fill.select(F.col("from_value").alias("_bb"), F.col("to_value").alias("_isin_fill"))
     df = df.join(filled, df.bb_code == filled._bb, "left").withColumn(
         "isin", F.coalesce(F.col("isin"), F.col("_isin_fill"))

@@ -1,4 +1,4 @@
-"""Worked examples of financing rates, margin tables, futures multipliers, unwind breaks and report amounts. All rows are made up."""
+"""Worked examples of financing rates, renamed tickers, margin tables, futures multipliers, unwind breaks and report amounts. All rows are made up."""
 
 from __future__ import annotations
 
@@ -11,9 +11,10 @@ from settlekit.functions.amounts import amount_ok, parse_decimal
 from settlekit.plans.cash import explain_unwind_breaks_from
 from settlekit.plans.financing import attach_spreads_from
 from settlekit.plans.futures import futures_multiplier_asof_from
-from settlekit.plans.holdings import weighted_financing_of
+from settlekit.plans.holdings import apply_overrides, apply_overrides_from, weighted_financing_of, with_current_tickers
 from settlekit.plans.margins import CASH, CLIENT, MARGIN, margin_summary_from
 from settlekit.plans.trades import snapshot_at_cutoff_from
+from settlekit.plans.securities import ticker_history_from
 from settlekit.sources.tables import Tables
 
 DAY = dt.date(2024, 3, 5)
@@ -104,3 +105,29 @@ def test_breaks_that_only_settled_on_another_day(spark):
     schema = "prime string, settle_date date, bb_code string, trade_date date, internal_amount decimal(28,6), broker_amount decimal(28,6), status string"
     got = {r.bb_code: (r.cause, int(r["diff"]), r.settle_dates) for r in explain_unwind_breaks_from(spark.createDataFrame(rows, schema)).collect()}
     assert got == {"A": ("timing", 0, 2), "B": ("broker missing", -500, 1), "C": ("amount", 20, 2)}
+
+
+def test_a_ticker_renamed_twice_is_followed_to_its_end(spark, small):
+    day = lambda month: dt.date(2024, month, 1)
+    master = spark.createDataFrame([("S1", "Z"), ("S2", "X"), ("S3", "Q")], "sedol string, bb_code string")
+    # S1 was X until March and Y until June. S2 was W until May and has been X since.
+    changes = spark.createDataFrame([("S1", day(3), "X"), ("S1", day(6), "Y"), ("S2", day(5), "W")], "sedol string, date date, bb_code_old string")
+    rows = [("X", 2), ("X", 4), ("X", 5), ("Y", 4), ("Y", 7), ("Y", 2), ("Z", 8), ("W", 8), ("Q", 1), ("none", 1), (None, 1)]
+    lines = spark.createDataFrame([(i, t, day(m)) for i, (t, m) in enumerate(rows)], "i int, bb_code string, date date")
+    got = with_current_tickers(lines, ticker_history_from(master, changes), "date").orderBy("i").collect()
+    assert [r.bb_code for r in got] == ["Z", "Z", "X", "Z", "Z", "Y", "Z", "X", "Q", "none", None]
+
+
+def test_overrides_keep_every_line_once(spark, odd):
+    t = Tables(spark, odd)
+    got = apply_overrides_from(t.position_lines, t.security_master, t.security_changes)
+    assert got.count() == got.select("src_file", "line_no").distinct().count() > 0
+
+
+def test_overrides_always_win_or_only_fill_gaps(spark):
+    rows = spark.createDataFrame([(1, "a", "i1"), (2, None, "i2"), (3, "c", "i3")], "k int, v string, isin string")
+    mapping = spark.createDataFrame([("a", "A"), ("a", "A"), ("x", "X")], "from_value string, to_value string")
+    blocked = spark.createDataFrame([("i3",)], "value string")
+    got = apply_overrides(rows, "v", mapping, "always", blocked, "isin").orderBy("k").collect()
+    assert [tuple(r) for r in got] == [(1, "A", "i1"), (2, None, "i2"), (3, "c", None)]
+    assert [r.v for r in apply_overrides(rows, "v", mapping, "fill").orderBy("k").collect()] == ["a", None, "c"]
