@@ -1,6 +1,6 @@
-"""Two-sided matching of amounts by key.
+"""Matching of amounts from two or more sources by key.
 
-Both sides are tagged, unioned and aggregated in a single ``groupBy``: each
+Both sides of a comparison are tagged, unioned and aggregated in a single ``groupBy``: each
 key's sums come out of one shuffle with map-side partial aggregation, hot keys
 are pre-aggregated before they move, and a null key value forms its own
 group exactly as a null-safe full outer join would.
@@ -9,6 +9,7 @@ group exactly as a null-safe full outer join would.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,16 @@ def combine_sides(
     )
 
 
+def align_sums(keys: Sequence[str], *sources: DataFrame) -> DataFrame:
+    """Any number of sources side by side: one row per key with the sums of every source's own columns.
+
+    A sum is null where no source has a number for it. A column that several sources carry is summed over
+    all of them. The sources are stacked and grouped once, so each further one costs no further join.
+    """
+    rows = reduce(lambda done, more: done.unionByName(more, allowMissingColumns=True), sources)
+    return rows.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in rows.columns if c not in keys])
+
+
 def status(
     has_left: Column,
     has_right: Column,
