@@ -7,7 +7,7 @@ overwrite replaces exactly the partitions present in the batch).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,18 +35,17 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def append_aligned(spark: SparkSession, df: DataFrame, path: str, schema: StructType, partition_by=None) -> int:
-    """Append ``df`` to the Parquet table at ``path`` in the target's layout; returns and checks the row count."""
-    rows = align_to(df, schema)
-    before = spark.read.parquet(path).count() if _exists(spark, path) else 0
-    n = rows.count()
+    """Append ``df`` to the Parquet table at ``path`` in the target's layout; returns the number of rows written.
+
+    The rows are counted while they are written, so neither they nor the table are read once more.
+    """
+    written = Observation()
+    rows = align_to(df, schema).observe(written, F.count(F.lit(1)).alias("rows"))
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    after = spark.read.parquet(path).count()
-    if after - before != n:
-        raise RuntimeError(f"appended {after - before} rows to {path}, expected {n}")
-    return n
+    return written.get["rows"]
 
 
 def replace_dates(df: DataFrame, path: str, date_col: str) -> None:
@@ -89,7 +88,7 @@ def rows_for_missing_dates(batch: DataFrame, target: DataFrame, date_col: str) -
 
 
 def append_missing_dates(spark: SparkSession, batch: DataFrame, path: str, date_col: str) -> int:
-    """Append to the table at ``path`` only batch rows of dates it lacks; returns the checked count."""
+    """Append to the table at ``path`` only batch rows of dates it lacks; returns their number."""
     target = spark.read.parquet(path)
     new = rows_for_missing_dates(batch, target, date_col)
     return append_aligned(spark, new, path, target.schema)

@@ -1,9 +1,9 @@
 """Report intake: which received files and mail attachments are the reports to use.
 
 ``inbound_files`` is the catalog of files received by mail or found on the
-share. Rules are small fixed tables (broker x report kind). Rule matching
-extracts candidate titles from each subject with one regular expression and
-equi-joins them to the rules, so no message is compared with every rule.
+share. Routing rules are a table like any other. Rule matching
+equi-joins the beginnings of the rules' titles with the pieces of each subject,
+so no message is compared with every rule.
 Choices of "newest" use explicit total orders.
 """
 
@@ -30,8 +30,8 @@ def rules(spark: SparkSession) -> DataFrame:
 
 
 def attachments(inbound: DataFrame) -> DataFrame:
-    """Mail attachments (rows with a message id); identical rows count once."""
-    return inbound.where(F.col("message_id").isNotNull()).dropDuplicates()
+    """Mail attachments (rows with a message id); a file seen twice counts once."""
+    return inbound.where(F.col("message_id").isNotNull()).dropDuplicates(["file_id"])
 
 
 def folder_day(folder: Column) -> Column:
@@ -61,28 +61,50 @@ def filter_attachments(spark: SparkSession, base: str) -> DataFrame:
     return filter_attachments_from(Tables(spark, base).inbound_files)
 
 
-def _title_pattern() -> str:
-    brokers = "|".join(b.lower() for b in BROKERS)
-    kinds = "|".join(k.replace("_", " ") for k in KINDS)
-    return f"({brokers}) ({kinds}) report"
+# Letters of a title by which subjects are looked up. More would not narrow the choice by much.
+TITLE_START = 12
 
 
-def rule_matches(att: DataFrame, rule_table: DataFrame) -> DataFrame:
-    """(attachment row, broker, kind) for every rule whose title the subject contains.
+def _plain(text: Column) -> Column:
+    """Lower case, every run of white space as one space, null as empty."""
+    return F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"\s+", " "))
 
-    Titles are found with one case-insensitive pattern over the subject with
-    white space collapsed; the candidates are equi-joined to the rules.
-    """
-    subject = F.lower(F.regexp_replace(F.coalesce(F.col("subject"), F.lit("")), r"\s+", " "))
-    # Titles cannot overlap (each starts with a broker code and ends with
-    # "report"), so non-overlapping extraction finds every contained title.
-    found = att.withColumn("_t", F.explode(F.array_distinct(_all_titles(subject))))
-    keyed = rule_table.select("broker", "kind", F.lower(F.col("title")).alias("_t"))
-    return found.join(keyed, "_t", "inner").drop("_t")
 
+def rule_matches(att: DataFrame, rule_table: DataFrame) -> DataFrame:
+    """(attachment row, broker, kind) for every rule that applies to it.
+
+    A rule applies when the subject contains its title, ignoring case and treating white space as one space. The rule
+    table may have two more columns: ``market``, which the subject must contain too unless it is blank or ``IN``, and
+    ``keyword``, which the body must contain unless it is blank. Rules with a blank title match nothing.
 
-def _all_titles(subject: Column) -> Column:
-    return F.regexp_extract_all(subject, F.lit(_title_pattern()), 0)
+    Every title begins with a few letters that a matching subject contains somewhere, so subjects cut at every
+    position are equi-joined with the beginnings of titles, and only those pairs are compared in full.
+    """
+    optional = [F.col(c) if c in rule_table.columns else F.lit(None).cast("string").alias(c) for c in ("market", "keyword")]
+    keyed = rule_table.select("broker", "kind", _plain(F.col("title")).alias("_title"), *optional).where("trim(_title) != ''")
+    width = keyed.agg(F.least(F.min(F.length("_title")), F.lit(TITLE_START))).first()[0] or TITLE_START
+    keyed = keyed.select(
+        F.col("broker").alias("_broker"),
+        F.col("kind").alias("_kind"),
+        "_title",
+        F.when(F.upper(F.trim("market")) == "IN", F.lit("")).otherwise(_plain(F.trim("market"))).alias("_market"),
+        _plain(F.trim("keyword")).alias("_keyword"),
+        F.substring("_title", 1, width).alias("_start"),
+    )
+    subjects = att.select("subject").distinct().withColumn("_text", _plain(F.col("subject")))
+    last = F.length("_text") - width + 1
+    starts = F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(F.col("_text"), i, F.lit(width)))
+    cut = subjects.where(last >= 1).withColumn("_start", F.explode(F.array_distinct(starts)))
+    found = (
+        cut.join(keyed, "_start")
+        .where(F.contains("_text", "_title") & F.contains("_text", "_market"))
+        .select("subject", "_broker", "_kind", "_keyword")
+        .distinct()
+    )
+    matched = att.join(found, "subject")
+    if "keyword" in rule_table.columns:
+        matched = matched.where(F.contains(_plain(F.col("body")), F.col("_keyword"))).dropDuplicates(["file_id", "_broker", "_kind"])
+    return matched.select(*att.columns, F.col("_broker").alias("broker"), F.col("_kind").alias("kind"))
 
 
 def match_mail_rules_from(spark: SparkSession, inbound: DataFrame) -> DataFrame:
@@ -115,12 +137,23 @@ def name_attachments(spark: SparkSession, base: str) -> DataFrame:
     return name_attachments_from(Tables(spark, base).inbound_files)
 
 
-def chosen_attachments(spark: SparkSession, inbound: DataFrame) -> DataFrame:
-    """Per folder day and rule, the newest eligible attachment; each landing key once, newest wins."""
+# Which attachments to land: of each rule the newest, unless a revision of it has landed before; or all of them.
+AUTOMATIC, MANUAL = "automatic", "manual"
+
+
+def chosen_attachments(
+    spark: SparkSession, inbound: DataFrame, rule_table: DataFrame | None = None, mode: str = AUTOMATIC
+) -> DataFrame:
+    """Per folder day and rule, the newest eligible attachment; each landing key once, newest wins.
+
+    In manual mode every eligible attachment that a rule matches is chosen, not only the newest. Without a table of
+    rules, those of :func:`rules` apply.
+    """
     att = with_keys(eligibility(attachments(inbound))).where("eligible")
-    cand = rule_matches(att, rules(spark))
-    newest = Window.partitionBy("folder", "broker", "kind").orderBy(F.col("sent_ts").desc(), F.col("file_id").desc())
-    picked = cand.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
+    picked = rule_matches(att, rule_table if rule_table is not None else rules(spark))
+    if mode == AUTOMATIC:
+        newest = Window.partitionBy("folder", "broker", "kind").orderBy(F.col("sent_ts").desc(), F.col("file_id").desc())
+        picked = picked.withColumn("_n", F.row_number().over(newest)).where("_n = 1").drop("_n")
     per_key = Window.partitionBy("landing_key").orderBy(
         F.col("sent_ts").desc(), F.col("file_id").desc(), F.col("broker"), F.col("kind")
     )
@@ -145,15 +178,22 @@ def missing_rule_reports(spark: SparkSession, inbound: DataFrame) -> DataFrame:
     return expected.join(got, ["_day", "broker", "kind"], "left_anti").withColumnRenamed("_day", "folder_day")
 
 
-def land(spark: SparkSession, chosen: DataFrame, landed_path: str) -> DataFrame:
-    """Record chosen attachments under their landing keys, skipping keys landed by earlier runs.
+def _without_revision(landing_key: Column) -> Column:
+    """A landing key without the digits after its folder: the same for all revisions of a report."""
+    return F.regexp_replace(landing_key, "[0-9](?=[^/]*$)", "")
+
+
+def land(spark: SparkSession, chosen: DataFrame, landed_path: str, mode: str = AUTOMATIC) -> DataFrame:
+    """Record chosen attachments under their landing keys, skipping those landed by earlier runs.
 
-    The landing catalog is a Parquet table of (landing_key, file_id, ...);
+    In automatic mode a report also counts as landed when another revision of it is, one whose name differs in digits
+    only; in manual mode only the very same key does. The landing catalog is a Parquet table of (landing_key, file_id, ...);
     returns the rows added by this run.
     """
+    name = _without_revision if mode == AUTOMATIC else (lambda key: key)
     try:
-        done = spark.read.parquet(landed_path).select("landing_key")
-        new = chosen.join(done, "landing_key", "left_anti")
+        done = spark.read.parquet(landed_path).select(name(F.col("landing_key")).alias("_name")).distinct()
+        new = chosen.join(done, name(chosen.landing_key) == done._name, "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise

@@ -8,7 +8,13 @@ import os
 
 from pyspark.sql import functions as F
 
-from settlekit.operators.sinks import SnapshotArchive, append_missing_dates, create_keyed_table, replace_dates
+from settlekit.operators.sinks import (
+    SnapshotArchive,
+    append_aligned,
+    append_missing_dates,
+    create_keyed_table,
+    replace_dates,
+)
 from settlekit.plans import exports, intake, trades
 from settlekit.sources.tables import Tables
 
@@ -107,3 +113,14 @@ def test_report_writers_and_checks(spark, medium, tmp_path):
     assert q.count() == holdings.quarantine(t.position_lines).count() and q.where("reason = 'ok'").count() == 0
     trades_df = trades.trades_with_orders(t.blotter_snapshots, t.security_master, t.fx_daily)
     assert trades.check_allocations(trades_df).count() == 0
+
+
+def test_rows_are_counted_while_written(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.range(1000).withColumn("extra", F.lit(1))
+    schema = spark.createDataFrame([], "id long, name string").schema
+    assert append_aligned(spark, rows, path, schema) == 1000
+    assert append_aligned(spark, rows.where("id < 0"), path, schema) == 0
+    assert append_aligned(spark, spark.createDataFrame([], "id long"), path, schema) == 0
+    table = spark.read.parquet(path)
+    assert table.columns == ["id", "name"] and table.count() == 1000
