@@ -2,7 +2,7 @@
 
 A folder holds two Parquet tables:
 
-- ``blocks``: up to ``BLOCK_DOCS`` documents a row, in ascending ``doc_id`` order over the
+- ``blocks``: up to ``BLOCK_DOCS`` documents a row, fewer if they are long, in ascending ``doc_id`` order over the
   rows by (``part``, ``block``). ``payload`` holds one zstandard frame per document; ``ends`` is the
   offset index (where each frame ends), ``counts`` the ids in each, ``width`` the bytes of an id
   and ``dictionary`` the SHA-256 of the dictionary the frames need.
@@ -15,20 +15,24 @@ small, whose frames would otherwise have nothing to refer back to.
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard as zstd
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, Observation, SparkSession, Window, functions as F
 
 from settlekit.llm.encode import text_encoder
 from settlekit.llm.tables import slices
 
 BLOCK_DOCS = 256
+#: Text that one block takes before the next begins, and text that one task encodes. A longer document is whole all the same.
+BLOCK_BYTES, TASK_BYTES = 64 * 1024 * 1024, 64 * 1024 * 1024
 #: The dictionary is trained on at most this many documents of at most this many characters.
 SAMPLE_DOCS, SAMPLE_CHARS = 1000, 20_000
 DICTIONARY_BYTES = 64 * 1024
@@ -47,6 +51,14 @@ def _options(dictionary: bytes) -> dict:
     return {"dict_data": zstd.ZstdCompressionDict(dictionary)} if len(dictionary) >= 8 else {}
 
 
+def cut_by_size(docs: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``docs`` in pieces that end where their texts add up to another ``limit`` bytes."""
+    sizes = pc.fill_null(pc.binary_length(docs.column("text")), 0).to_numpy(zero_copy_only=False)
+    full = np.cumsum(sizes, dtype=np.int64) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(full)) + 1).tolist(), docs.num_rows]
+    return (docs.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Encode ``docs`` (``doc_id`` long, ``text`` string; other columns are ignored) and write the files to ``path``.
 
@@ -60,14 +72,18 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         for part in slices(batches):
             yield pa.RecordBatch.from_arrays([pa.array(text_encoder(tokenizer_path, end_id).encode(part.column("text").to_pylist()))], names=["ids"])
 
-    sample = texts.where(F.length("text") <= SAMPLE_CHARS).orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS)
+    # The size of all texts is summed up in the pass that draws the sample.
+    seen = Observation()
+    measured = texts.observe(seen, F.sum(F.octet_length("text")).alias("bytes"))
+    sample = measured.where(F.length("text") <= SAMPLE_CHARS).orderBy(F.xxhash64("doc_id", "text")).limit(SAMPLE_DOCS)
     dictionary = train_dictionary([bytes(r.ids) for r in sample.mapInArrow(encode, "ids binary").collect()])
     digest = hashlib.sha256(dictionary).hexdigest()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, compressor = text_encoder(tokenizer_path, end_id), zstd.ZstdCompressor(level=3, **_options(dictionary))
         width = encoder.dtype.itemsize
-        for block, part in enumerate(slices(batches, BLOCK_DOCS)):
+        pieces = (piece for part in slices(batches, BLOCK_DOCS) for piece in cut_by_size(part, BLOCK_BYTES))
+        for block, part in enumerate(pieces):
             ids = encoder.encode(part.column("text").to_pylist())
             frames = [compressor.compress(x) for x in ids]
             row = {
@@ -82,7 +98,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             }
             yield pa.RecordBatch.from_pylist([row], schema=_arrow_blocks())
 
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    tasks = math.ceil((seen.get["bytes"] or 1) / TASK_BYTES)
+    ordered = texts.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(pack, _BLOCKS).write.parquet(f"{path}/blocks")
     spark.createDataFrame([(digest, bytearray(dictionary))], "dictionary string, bytes binary").coalesce(1).write.parquet(f"{path}/dictionary")
 

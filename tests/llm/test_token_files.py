@@ -6,13 +6,14 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
 from settlekit.llm.encode import text_encoder
 from settlekit.llm.packing import pack_documents, plan_sequences
-from settlekit.llm.token_files import describe_token_files, read_documents, write_token_files
+from settlekit.llm.token_files import cut_by_size, describe_token_files, read_documents, write_token_files
 from settlekit.session import work_dir
 
 
@@ -50,6 +51,14 @@ def test_files_hold_every_document(spark, docs, no_docs, rows, tokenizers):
     assert describe_token_files(spark, folder + "-none").count() == 0
 
 
+def test_blocks_end_by_size():
+    texts = ["a" * n if n is not None else None for n in (3, 4, 25, None, 0, 9, 1, 1)]
+    docs = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    pieces = [p.column("text").to_pylist() for p in cut_by_size(docs, 10)]
+    assert sum(pieces, []) == texts and [len(p) for p in pieces] == [2, 3, 3]
+    assert list(cut_by_size(docs.slice(0, 0), 10))[0].num_rows == 0
+
+
 def test_packing_places_every_token(docs, no_docs, rows, tokenizers):
     path = f"{tokenizers}/byte_bpe_50k.json"
     got = pack_documents(docs, path, 2, 64).collect()
