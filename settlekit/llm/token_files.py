@@ -98,7 +98,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
             }
             yield pa.RecordBatch.from_pylist([row], schema=_arrow_blocks())
 
-    tasks = math.ceil((seen.get["bytes"] or 1) / TASK_BYTES)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((seen.get["bytes"] or 0) / TASK_BYTES))
     ordered = texts.repartitionByRange(tasks, "doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(pack, _BLOCKS).write.parquet(f"{path}/blocks")
     spark.createDataFrame([(digest, bytearray(dictionary))], "dictionary string, bytes binary").coalesce(1).write.parquet(f"{path}/dictionary")
