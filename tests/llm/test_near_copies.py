@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from settlekit.llm.near_copies import BINS, _compare_blocks, drop_near_copies, near_copy_groups, rows_per_band, sketch
+from settlekit.llm.near_copies import BINS, _compare_blocks, drop_near_copies, near_copy_groups, rows_per_band, sketch, word_set
 
 SCHEMA = "doc_id long, text string"
 
@@ -86,3 +86,18 @@ def test_pairs_are_skipped_only_if_an_earlier_bucket_held_both(first_keys, found
     ]
     compared = _compare_blocks(0.85, exact=False)(iter([pa.RecordBatch.from_pylist(rows)]))
     assert sum(batch.num_rows for batch in compared) == found
+
+
+def test_similar_sets_of_one_bucket_are_linked():
+    """Invented texts of 200 words, each beside a copy with four changed words: 186 of 210 word runs are shared."""
+    rng = random.Random(4)
+    for _ in range(10):
+        text = [f"w{rng.randrange(10**6)}" for _ in range(200)]
+        changed = rng.sample(range(5, 195, 5), 4)
+        copy = ["new" if i in changed else w for i, w in enumerate(text)]
+        rows = [
+            {"bucket": 9, "left": 0, "right": 0, "side": 0, "band": 0, "set_id": name, "root": name, "sketch": bytes(2 * BINS), "bands": [9], "elements": word_set(" ".join(words), 3).view(np.int64).tolist()}
+            for name, words in ((b"a", text), (b"b", copy))
+        ]
+        links = _compare_blocks(0.85, exact=True)(iter([pa.RecordBatch.from_pylist(rows)]))
+        assert [tuple(r.values()) for batch in links for r in batch.to_pylist()] == [(b"a", b"b")]
