@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
-from settlekit.llm.encode import text_encoder
+from settlekit.llm.encode import TextEncoder, text_encoder
 from settlekit.llm.packing import pack_documents, plan_sequences
 from settlekit.llm.token_files import cut_by_size, describe_token_files, read_documents, write_token_files
 from settlekit.session import work_dir
@@ -36,6 +36,14 @@ def test_encoder_equals_whole_texts(tokenizers, name):
     same()
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_new_words_are_encoded_in_one_call(tokenizers, name, monkeypatch):
+    encoder, words = TextEncoder(f"{tokenizers}/{name}", 2), ["strange", "a", "Ärger", "ÎLE", "unbelievablywordy", "ß", "s"]
+    alone = encoder._encode([" " + word for word in words])
+    monkeypatch.setattr(encoder, "_encode", None)
+    assert encoder._encode_words(words) == alone
+
+
 def test_files_hold_every_document(spark, docs, no_docs, rows, tokenizers):
     path, folder = f"{tokenizers}/word_bpe_49k.json", work_dir(spark, "test-tokens")
     write_token_files(docs, folder, path, end_id=1)
