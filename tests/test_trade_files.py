@@ -55,7 +55,7 @@ def test_manual_tickets_are_lines(spark, small, lines):
 def test_ticket_numbers_stay_unique_past_a_thousand(spark, small):
     t = Tables(spark, small)
     one = t.manual_tickets.where(F.trim("portfolio") == trade_files.FUND).limit(1)
-    many = one.withColumn("ticket_id", F.explode(F.sequence(F.lit(1), F.lit(1205))).cast("long"))
+    many = one.withColumn("ticket_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(1205).cast("long"))))
     ids = trade_files._ticket_trades(many, t.security_master, t.fx_daily).select("order_id")
     assert ids.count() == ids.distinct().count() == 1205
 
