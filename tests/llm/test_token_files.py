@@ -11,6 +11,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
+from settlekit.llm import encode
 from settlekit.llm.encode import TextEncoder, text_encoder
 from settlekit.llm.packing import pack_documents, plan_sequences
 from settlekit.llm.token_files import cut_by_size, describe_token_files, read_documents, write_token_files
@@ -44,6 +45,23 @@ def test_new_words_are_encoded_in_one_call(tokenizers, name, monkeypatch):
     assert encoder._encode_words(words) == alone
 
 
+def test_known_words_are_not_encoded_again_in_another_case(tokenizers, monkeypatch):
+    encoder, new = TextEncoder(f"{tokenizers}/word_bpe_49k.json", 1), []
+    once, encode_words = encoder.encode(["a strange, Été word"]), encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: new.extend(words) or encode_words(words))
+    assert encoder.encode(["A STRANGE, été Word"]) == once
+    assert new == []
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_texts_are_whole_across_parts_and_new_stores(tokenizers, rows, name, monkeypatch):
+    monkeypatch.setattr(encode, "JOINED_PIECES", 7)
+    monkeypatch.setattr(encode, "KEPT_PIECES", 5)
+    path, texts = f"{tokenizers}/{name}", [r[1] for r in rows if len(r[1] or "") < 10_000]
+    encoder = TextEncoder(path, 2)
+    assert [np.frombuffer(x, dtype=encoder.dtype).tolist() for x in encoder.encode(texts)] == [x.tolist() for x in whole(path, texts, 2)]
+
+
 def test_files_hold_every_document(spark, docs, no_docs, rows, tokenizers):
     path, folder = f"{tokenizers}/word_bpe_49k.json", work_dir(spark, "test-tokens")
     write_token_files(docs, folder, path, end_id=1)
